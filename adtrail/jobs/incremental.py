@@ -18,8 +18,8 @@ def _split_by_ledger(run: Run, df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows of files already in the ledger, and the rest.  The ledger is a
     small table of file names; the planner broadcasts it while it is small."""
     ledger = run.inputs.ingest_ledger.select(F.col("file_name").alias("source_file_name")).distinct()
-    return (df.join(ledger, "source_file_name", "left_semi"),
-            df.join(ledger, "source_file_name", "left_anti"))
+    return (df.join(ledger, "source_file_name", "left_semi").select(*df.columns),
+            df.join(ledger, "source_file_name", "left_anti").select(*df.columns))
 
 
 def load_events_incremental(spark: SparkSession, tables_dir: str, full_refresh: bool = False) -> DataFrame:

@@ -208,7 +208,7 @@ def shape_flags(counts: DataFrame) -> DataFrame:
             broken = broken | (F.col(f"{k}_not_null") == 0)
         for k in forbidden:
             broken = broken | (F.col(f"{k}_not_null") > 0)
-        cols.append(flag(~((F.col("event_name") == F.lit(name)) & broken)).cast("int").alias(column))
+        cols.append(flag((F.col("event_name") == F.lit(name)) & broken, 0, 1).cast("int").alias(column))
     return counts.select(*counts.columns, *cols)
 
 
