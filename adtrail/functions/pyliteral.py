@@ -10,6 +10,7 @@ from __future__ import annotations
 import ast
 import json
 import math
+import re
 import sys
 
 import pandas as pd
@@ -33,6 +34,58 @@ def _clean(value):
     return value
 
 
+def _reject_constant(name: str):
+    raise ValueError(f"not a literal: {name}")
+
+
+# Python keywords of a literal and their JSON spelling.
+LITERAL_WORDS = (("None", "null"), ("True", "true"), ("False", "false"))
+
+
+# A quoted string of a literal without backslashes: no escapes are possible,
+# so a string ends at the next quote of the kind that opened it.
+QUOTED = re.compile(r"""('[^']*'|"[^"]*")""")
+
+
+def _json_words(structure: str) -> str:
+    for word, json_word in LITERAL_WORDS:
+        structure = structure.replace(word, json_word)
+    return structure
+
+
+def _quick_literal(text: str) -> str | None:
+    """JSON text of a literal holding no backslash (the common shape).
+
+    Splitting on the quoted strings separates them (odd parts) from the
+    structure between them (even parts), so keywords are rewritten only
+    outside strings and single-quoted strings are re-quoted.  Returns None
+    when the text needs the general reader."""
+    if "\\" in text:
+        return None
+    if '"' not in text:
+        # Every quote delimits a string: strings are the odd parts of a split.
+        parts = text.split("'")
+        if len(parts) % 2 == 0:
+            return None
+        for i in range(0, len(parts), 2):
+            parts[i] = _json_words(parts[i])
+        candidate = '"'.join(parts)
+    else:
+        parts = QUOTED.split(text)
+        for i, part in enumerate(parts):
+            if i % 2:
+                if part[0] == "'":
+                    parts[i] = '"' + part[1:-1].replace('"', '\\"') + '"'
+            else:
+                parts[i] = _json_words(part)
+        candidate = "".join(parts)
+    try:
+        json.loads(candidate, parse_constant=_reject_constant)
+    except ValueError:
+        return None
+    return candidate
+
+
 def document_to_json(text: str | None) -> str | None:
     """JSON text of a document written as JSON or as a Python literal.
 
@@ -41,12 +94,15 @@ def document_to_json(text: str | None) -> str | None:
     """
     if text is None:
         return None
+    quick = _quick_literal(text)
+    if quick is not None:
+        return quick
     try:
-        parsed = json.loads(text)
-    except (ValueError, RecursionError):
+        parsed = ast.literal_eval(text)
+    except Exception:  # any failure means the text is not a literal
         try:
-            parsed = ast.literal_eval(text)
-        except Exception:  # any failure means the text is not a literal
+            parsed = json.loads(text)
+        except (ValueError, RecursionError):
             return None
     try:
         return json.dumps(_clean(parsed), ensure_ascii=False, allow_nan=False)

@@ -25,6 +25,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input read as fewer partitions than the cluster has cores.
+
+    Parquet splits at row-group boundaries, so a small file with a few large
+    row groups keeps most cores idle during document parsing.  Only such
+    inputs (at most a few splits, hence small) are redistributed round-robin;
+    a large input already has many splits and is left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Inputs:
     """The five inputs of the warehouse in one folder."""
 
@@ -34,7 +48,7 @@ class Inputs:
 
     @property
     def landing_events(self) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, LANDING_EVENTS)
+        return spread_small_input(read_table(self.spark, self.tables_dir, LANDING_EVENTS))
 
     @property
     def landing_files(self) -> DataFrame:
