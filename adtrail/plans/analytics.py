@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtrail.functions.documents import json_fields
@@ -125,7 +125,9 @@ def brand_impression_share(impressions: DataFrame) -> DataFrame:
     per_brand = (impressions.where(F.col("brand_id").isNotNull()).groupBy("brand_id")
                  .agg(F.count(F.lit(1)).alias("impressions"),
                       F.sum("is_product_brand_in_dim").alias("__matched")))
-    total = per_brand.agg(F.sum("impressions")).scalar()
+    # The total is taken over the per-brand aggregate (one row per brand), so
+    # the impression pipeline runs once.
+    total = F.sum("impressions").over(Window.partitionBy())
     return per_brand.select(
         "brand_id", "impressions",
         (F.col("impressions") / total).cast("double").alias("share"),
