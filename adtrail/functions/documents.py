@@ -1,12 +1,20 @@
 """Payload documents: validation, normalisation to JSON text and field access.
 
 Landing payloads arrive either as JSON or as Python-literal text (single
-quotes, ``None``, ``True``, ``False``).  Strict JSON is recognised on the JVM
-with ``try_parse_json`` and kept verbatim; only the remaining documents are
-shipped, Arrow-batched, to a pandas UDF that reads them with ``json.loads`` or
-``ast.literal_eval`` and writes them back as JSON.  Rows whose document is
-already JSON send a NULL to Python, so the Python side only does the work the
-JVM cannot.
+quotes, ``None``, ``True``, ``False``).  Three readers, cheapest first:
+
+1. Strict JSON is recognised on the JVM with ``try_parse_json`` and kept
+   verbatim.
+2. A literal holding no backslash is rewritten on the JVM.  Without
+   backslashes no quote can be escaped, so the text splits exactly into
+   quoted strings and the structure between them; single-quoted strings are
+   re-quoted, ``None``/``True``/``False`` are rewritten in the structure only,
+   and the result is kept only if it is strict JSON and the tokens cover the
+   whole text.
+3. Everything else (escapes, tuples, duplicate keys, NaN) goes, Arrow-batched,
+   to a pandas UDF that reads it with ``ast.literal_eval`` or ``json.loads``.
+   Rows settled by 1 or 2 send a NULL to Python, so the Python side only does
+   the work the JVM cannot.
 """
 
 from __future__ import annotations
@@ -22,6 +30,32 @@ def is_json(col: Column) -> Column:
     return F.try_parse_json(col).isNotNull()
 
 
+# Quoted strings of a literal without backslashes, and the structure between them.
+LITERAL_TOKENS = r"""'[^']*'|"[^"]*"|[^'"]+"""
+# Python keywords of a literal and their JSON spelling.
+LITERAL_WORDS = (("None", "null"), ("True", "true"), ("False", "false"))
+
+
+def _token_to_json(token: Column) -> Column:
+    structure = token
+    for word, json_word in LITERAL_WORDS:
+        structure = F.replace(structure, F.lit(word), F.lit(json_word))
+    inner = token.substr(F.lit(2), F.length(token) - 2)
+    requoted = F.concat(F.lit('"'), F.replace(inner, F.lit('"'), F.lit('\\"')), F.lit('"'))
+    return (F.when(token.startswith("'"), requoted)
+            .when(token.startswith('"'), token)
+            .otherwise(structure))
+
+
+def literal_to_json(col: Column) -> Column:
+    """JSON text of a backslash-free Python literal, computed on the JVM;
+    NULL when the text needs the general reader."""
+    tokens = F.regexp_extract_all(col, F.lit(LITERAL_TOKENS), F.lit(0))
+    candidate = F.array_join(F.transform(tokens, _token_to_json), "")
+    whole = F.length(F.array_join(tokens, "")) == F.length(col)
+    return F.when(~col.contains("\\") & whole & F.try_parse_json(candidate).isNotNull(), candidate)
+
+
 def normalize_documents(df: DataFrame, columns: dict[str, str],
                         parsed_col: str = "parsed") -> DataFrame:
     """Add a JSON-text column for each document column, plus a parse flag.
@@ -31,18 +65,23 @@ def normalize_documents(df: DataFrame, columns: dict[str, str],
     neither JSON nor a Python literal, and that output is then NULL.
     """
     flags = {src: f"__{src}_is_json" for src in columns}
+    jvm = {src: f"__{src}_jvm" for src in columns}
     staged = df.select("*", *[
         (F.col(src).isNull() | is_json(F.col(src))).alias(flag) for src, flag in flags.items()])
+    staged = staged.select("*", *[
+        F.when(~F.col(flags[src]), literal_to_json(F.col(src))).alias(jvm[src]) for src in columns])
     converted = staged.select("*", *[
-        literal_documents_to_json(F.when(~F.col(flag), F.col(src))).alias(f"__{src}_converted")
-        for src, flag in flags.items()])
+        literal_documents_to_json(F.when(~F.col(flags[src]) & F.col(jvm[src]).isNull(), F.col(src)))
+        .alias(f"__{src}_converted") for src in columns])
     outputs = [
-        F.when(F.col(flags[src]), F.col(src)).otherwise(F.col(f"__{src}_converted")).alias(dst)
-        for src, dst in columns.items()]
+        F.when(F.col(flags[src]), F.col(src)).otherwise(F.coalesce(F.col(jvm[src]), F.col(f"__{src}_converted")))
+        .alias(dst) for src, dst in columns.items()]
     ok = F.lit(True)
     for src in columns:
-        ok = ok & (F.col(src).isNull() | F.col(flags[src]) | F.col(f"__{src}_converted").isNotNull())
-    dropped = set(flags.values()) | {f"__{src}_converted" for src in columns} | set(columns.values())
+        ok = ok & (F.col(src).isNull() | F.col(flags[src]) | F.col(jvm[src]).isNotNull()
+                   | F.col(f"__{src}_converted").isNotNull())
+    dropped = (set(flags.values()) | set(jvm.values()) | {f"__{src}_converted" for src in columns}
+               | set(columns.values()))
     return converted.select(*[c for c in converted.columns if c not in dropped],
                             *outputs, ok.alias(parsed_col))
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from adtrail.functions.documents import normalize_documents
@@ -61,3 +63,24 @@ def test_json_documents_stay_on_the_jvm(spark, capsys):
     # reach the Arrow-batched Python step (its input is masked by CASE WHEN).
     assert "ArrowEvalPython" in text and "CASE WHEN" in text
     assert plan.select(F.col("c"), F.col("d")).first() == ('{"a": 1}', '{"b": 2}')
+
+
+# Made-up documents: nested dicts and lists of awkward strings and keywords,
+# written with Python's repr (as a Python-literal producer would).
+text = st.text(alphabet=st.sampled_from(list("abcNoneTruFls '\"\\é\t:{}[],0123")), max_size=12)
+leaf = st.one_of(st.none(), st.booleans(), st.integers(-10**6, 10**6),
+                 st.floats(allow_nan=False, allow_infinity=False, width=32), text)
+value = st.recursive(leaf, lambda kids: st.one_of(st.lists(kids, max_size=3),
+                                                  st.dictionaries(text, kids, max_size=3)), max_leaves=8)
+documents = st.dictionaries(text, value, max_size=4)
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(documents, min_size=60, max_size=60))
+def test_literal_round_trip_through_spark(spark, docs):
+    rows = [("f", repr(d), json.dumps(d)) for d in docs]
+    df = spark.createDataFrame(rows, "landing_file string, event_context string, event_data string")
+    out = normalize_documents(df, {"event_context": "c", "event_data": "d"}).collect()
+    for row, doc in zip(sorted(out, key=lambda r: r["event_data"]), sorted(docs, key=json.dumps)):
+        assert row["parsed"]
+        assert json.loads(row["c"]) == doc == json.loads(row["d"])
