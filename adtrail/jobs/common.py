@@ -10,6 +10,7 @@ from adtrail.plans.bronze import bronze_events, raw_from_landing
 from adtrail.plans.silver import (campaign_windows, mount_rows, product_clicks, product_impressions,
                                   tag_loads, typed_campaigns, typed_products)
 from adtrail.session import new_run_dir
+from adtrail.sources.sinks import materialize_table
 from adtrail.sources.tables import Inputs
 
 
@@ -44,14 +45,13 @@ class Run:
     def publish(self, name: str, df: DataFrame, mode: str = "overwrite",
                 partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the table ``name`` and return the stored table."""
+        if not partition_by and mode == "overwrite":
+            return materialize_table(df, self.path(name))
         writer = df.write.mode(mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
-        stored = self.spark.read.parquet(self.path(name))
-        if partition_by:
-            stored = stored.select(*df.columns)
-        return stored
+        return self.spark.read.parquet(self.path(name)).select(*df.columns)
 
     def stored(self, name: str) -> DataFrame:
         """A layer written once to the run's folder and read back, for plans

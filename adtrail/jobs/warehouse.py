@@ -7,10 +7,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adtrail.jobs.common import Run
 from adtrail.plans import quality, reports, silver
+from adtrail.sources.sinks import materialize_view
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,7 @@ def build_all(run: Run, gate_on_tests: bool = False) -> tuple[dict[str, DataFram
         stored[rel.name] = df
         for view, source in VIEWS.items():
             if source == rel.name:
-                df.createOrReplaceTempView(view)
+                materialize_view(df, view)
         errors = warnings = 0
         if gate_on_tests and quality.tests_for(rel.name):
             results = quality.run_tests({rel.name: df}, quality.tests_for(rel.name)).collect()
@@ -128,7 +128,3 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     relations["product_impressions"] = silver.product_impressions(bronze, run.inputs.product_catalog)
     return run.publish("quality_report", quality.run_tests(relations).coalesce(1))
 
-
-def has_errors(report: DataFrame) -> bool:
-    """True when any test of a report failed at error level."""
-    return report.where(F.col("status") == "error").limit(1).count() > 0

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtrail.functions.scalar import minus_hours
+from adtrail.operators.aggregates import latest_timestamp
 
 
 def unseen_rows(batch: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -95,18 +96,6 @@ def join_counts(left: DataFrame, right: DataFrame, on: Sequence[str],
     return joined
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on keys where NULL equals NULL, keeping one copy of each key."""
-    cond = None
-    for k in keys:
-        part = left[k].eqNullSafe(right[k])
-        cond = part if cond is None else cond & part
-    joined = left.join(right, cond, how)
-    merged = [F.coalesce(left[k], right[k]).alias(k) for k in keys]
-    rest = [left[c] for c in left.columns if c not in keys] + [right[c] for c in right.columns if c not in keys]
-    return joined.select(*merged, *rest)
-
-
 def trailing_window(df: DataFrame, ts_col: str, hours: int, latest_col: str = "latest_at") -> DataFrame:
     """Rows within ``hours`` of the latest non-null time of the whole frame (J6).
 
@@ -114,15 +103,6 @@ def trailing_window(df: DataFrame, ts_col: str, hours: int, latest_col: str = "l
     its own small job and inlines it as a literal filter, so nothing is
     collected by hand and no join is needed.
     """
-    latest = df.agg(F.max(ts_col)).scalar()
+    latest = latest_timestamp(df, ts_col, latest_col).scalar()
     return (df.withColumn(latest_col, latest)
             .where(F.col(ts_col) >= minus_hours(F.col(latest_col), hours)))
-
-
-def restore_missing(groups: DataFrame, universe: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``universe`` whose keys have no group, for re-adding zero rows."""
-    return universe.join(groups.select(*keys).distinct(), list(keys), "left_anti")
-
-
-def col_or_null(name: str, dtype: str) -> Column:
-    return F.lit(None).cast(dtype).alias(name)

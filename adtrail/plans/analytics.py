@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adtrail.functions.documents import json_fields
 from adtrail.functions.scalar import percent
+from adtrail.operators.checks import check_relationship
 from adtrail.operators.joins import catalog_pairs, join_counts
 from adtrail.plans.silver import click_fields
 from adtrail.schemas import EVENT_NAMES, MOUNTS, PRODUCT_CLICK, PRODUCT_IMPRESSIONS, TAG_LOADED
@@ -190,8 +191,5 @@ def stale_catalog_products(catalog: DataFrame, impressions: DataFrame, clicks: D
 
 def orphan_clicks(clicks: DataFrame, catalog: DataFrame) -> DataFrame:
     """Clicks whose non-null product id is in no catalog row, brand ignored."""
-    ids = catalog.select(F.col("id").alias("__cat_id")).where(F.col("__cat_id").isNotNull()).distinct()
-    c = clicks.where(F.col("product_id").isNotNull())
-    return c.join(ids, c["product_id"] == ids["__cat_id"], "left_anti").select(
+    return check_relationship(clicks, "product_id", catalog, "id").select(
         "event_id", "product_id", "brand_id", "event_created_at")
-

@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtrail.operators.checks import (check_accepted_values, check_not_null, check_unique,
+                                      check_unique_combination)
 from adtrail.schemas import EVENT_NAMES
 
 
@@ -53,20 +55,20 @@ DECLARED_TESTS = (
 
 
 def failures(df: DataFrame, t: DataTest) -> DataFrame:
-    """One row holding the failure count of a test over ``df``."""
+    """One row holding the failure count of a test over ``df``: the number of
+    violating rows (not_null) or violating groups (the others)."""
     cols = list(t.columns)
     if t.test == "not_null":
-        return df.agg(F.count_if(F.col(cols[0]).isNull()).alias("failures"))
-    if t.test == "unique":
-        dup = df.where(F.col(cols[0]).isNotNull()).groupBy(cols[0]).agg(F.count(F.lit(1)).alias("n"))
-        return dup.agg(F.count_if(F.col("n") > 1).alias("failures"))
-    if t.test == "unique_combination":
-        dup = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-        return dup.agg(F.count_if(F.col("n") > 1).alias("failures"))
-    if t.test == "accepted_values":
-        bad = df.where(F.col(cols[0]).isNotNull() & ~F.col(cols[0]).isin(list(t.values)))
-        return bad.agg(F.count_distinct(cols[0]).alias("failures"))
-    raise ValueError(f"unknown test {t.test}")
+        violations = check_not_null(df.select(cols[0]), cols[0])
+    elif t.test == "unique":
+        violations = check_unique(df, cols[0])
+    elif t.test == "unique_combination":
+        violations = check_unique_combination(df, cols)
+    elif t.test == "accepted_values":
+        violations = check_accepted_values(df, cols[0], t.values)
+    else:
+        raise ValueError(f"unknown test {t.test}")
+    return violations.agg(F.count(F.lit(1)).alias("failures"))
 
 
 def run_tests(relations: dict[str, DataFrame], tests=DECLARED_TESTS) -> DataFrame:

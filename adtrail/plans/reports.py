@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtrail.functions.scalar import percent
-from adtrail.operators.aggregates import count_by, distinct_count, distinct_count_by, distinct_rows
+from adtrail.operators.aggregates import (count_by, count_matches_by, distinct_count, distinct_count_by,
+                                         distinct_rows)
 from adtrail.operators.joins import attribute_to_campaigns, join_counts, trailing_window
 from adtrail.operators.windows import top_k_per_group
 from adtrail.plans.silver import unmatched_impressions
@@ -76,8 +77,8 @@ def impressions_per_campaign_product(impressions: DataFrame, campaigns: DataFram
                          zip(PRODUCT_GROUP, ["string", "string", "string", "int"])],
         F.lit(True).alias("__marker"))
     per_row = (attributed.unionByName(markers)
-               .groupBy(*CAMPAIGN_ROW, *PRODUCT_GROUP, "__marker")
-               .agg(F.count("product_id").alias("total_impression_count")))
+               .transform(lambda df: count_matches_by(df, [*CAMPAIGN_ROW, *PRODUCT_GROUP, "__marker"],
+                                                      "product_id", "total_impression_count")))
     facts_per_row = F.sum(F.when(~F.col("__marker"), 1).otherwise(0)).over(Window.partitionBy(*CAMPAIGN_ROW))
     kept = per_row.withColumn("__facts", facts_per_row).where(~F.col("__marker") | (F.col("__facts") == 0))
     return (kept.groupBy("campaign_id", "campaign_name", *PRODUCT_GROUP)

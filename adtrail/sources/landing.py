@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
+from adtrail.functions.scalar import parse_event_time
 from adtrail.schemas import JSON_COLUMNS, RAW_EVENT_COLUMNS, TIMESTAMP_COLUMNS
 
 
@@ -70,7 +71,7 @@ def conform_raw_schema(df: DataFrame, ingested_at) -> DataFrame:
             dtype = "timestamp_ntz" if name in TIMESTAMP_COLUMNS else "string"
             cols.append(F.lit(None).cast(dtype).alias(name))
         elif name in TIMESTAMP_COLUMNS:
-            cols.append(F.col(name).cast("timestamp_ntz").alias(name))
+            cols.append(parse_event_time(F.col(name)).alias(name))
         elif name in JSON_COLUMNS and isinstance(df.schema[name].dataType, (StructType, MapType, ArrayType)):
             # A nested payload becomes JSON text with its null members kept (S4).
             cols.append(F.to_json(F.col(name), {"ignoreNullFields": "false"}).alias(name))
