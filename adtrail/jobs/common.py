@@ -6,12 +6,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtrail.plans.bronze import bronze_events, raw_from_landing
+from adtrail.plans.bronze import bronze_events, file_verdicts, raw_from_landing
 from adtrail.plans.silver import (campaign_windows, mount_rows, product_clicks, product_impressions,
                                   tag_loads, typed_campaigns, typed_products)
-from adtrail.session import new_run_dir
+from adtrail.session import new_run_dir, shared_dir
 from adtrail.sources.sinks import materialize_table
-from adtrail.sources.tables import Inputs
+from adtrail.sources.tables import LANDING_EVENTS, Inputs, path_exists, table_version
 
 
 class Run:
@@ -62,8 +62,21 @@ class Run:
         return self._memo[key]
 
     # --- layers -------------------------------------------------------------
+    def file_verdicts(self) -> DataFrame:
+        """Per-file document verdicts of landing_events, stored in the shared
+        folder under a fingerprint of the table's files and reused by later
+        runs over the same files (the verdict needs a full pass over every
+        document, so it is computed once per version of the input)."""
+        def build() -> DataFrame:
+            version = table_version(self.spark, self.inputs.tables_dir, LANDING_EVENTS)
+            path = f"{shared_dir(self.spark)}/adtrail/file_verdicts/{version}"
+            if not path_exists(self.spark, f"{path}/_SUCCESS"):
+                file_verdicts(self.inputs.landing_events).coalesce(1).write.mode("overwrite").parquet(path)
+            return self.spark.read.parquet(path)
+        return self._get("file_verdicts", build)
+
     def raw(self) -> DataFrame:
-        return self._get("raw", lambda: raw_from_landing(self.inputs.landing_events))
+        return self._get("raw", lambda: raw_from_landing(self.inputs.landing_events, self.file_verdicts()))
 
     def bronze(self) -> DataFrame:
         return self._get("bronze", lambda: bronze_events(self.raw()))

@@ -31,19 +31,25 @@ def normalize_payloads(landing: DataFrame, file_col: str = "landing_file") -> Da
     return normalize_documents(landing, {"event_context": "context_json", "event_data": "data_json"})
 
 
-def rejected_files(normalized: DataFrame, file_col: str = "landing_file") -> DataFrame:
-    """Names of files holding at least one document that fails to parse."""
-    return normalized.where(~F.col("parsed")).select(file_col).distinct()
+def file_verdicts(landing: DataFrame, file_col: str = "landing_file") -> DataFrame:
+    """Per landing file: its rows and the rows holding a document that is
+    neither JSON nor a Python literal.  Reads only the file name and the two
+    documents; one aggregate row per file, combined map-side."""
+    norm = normalize_payloads(landing.select(file_col, "event_context", "event_data"))
+    return norm.groupBy(F.col(file_col).alias("file_name")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(~F.col("parsed")).alias("bad_rows"))
 
 
-def drop_rejected_files(landing: DataFrame, file_col: str = "landing_file") -> DataFrame:
+def drop_rejected_files(landing: DataFrame, file_col: str = "landing_file",
+                        verdicts: DataFrame | None = None) -> DataFrame:
     """Normalised rows of accepted files only.
 
-    Runs one job to find the rejected files (reading only the file name and
-    the two documents).
+    ``verdicts`` (see ``file_verdicts``) may come from storage; otherwise one
+    job computes them.  Rejected names are fetched with an explicit bound.
     """
-    bad = rejected_files(normalize_payloads(landing.select(file_col, "event_context", "event_data")),
-                         file_col)
+    if verdicts is None:
+        verdicts = file_verdicts(landing, file_col)
+    bad = verdicts.where(F.col("bad_rows") > 0).select(F.col("file_name").alias(file_col))
     names = [r[0] for r in bad.limit(MAX_LITERAL_REJECTS + 1).collect()]
     if len(names) <= MAX_LITERAL_REJECTS:
         kept = landing.where(~F.col(file_col).isin(names)) if names else landing
@@ -51,10 +57,10 @@ def drop_rejected_files(landing: DataFrame, file_col: str = "landing_file") -> D
     return normalize_payloads(landing.join(bad, file_col, "left_anti"))
 
 
-def raw_from_landing(landing: DataFrame) -> DataFrame:
+def raw_from_landing(landing: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
     """Rows of accepted landing files in the raw event table's shape:
     documents as JSON text and the file's base name as ``source_file_name``."""
-    accepted = drop_rejected_files(landing)
+    accepted = drop_rejected_files(landing, verdicts=verdicts)
     keep = [c for c in accepted.columns
             if c not in ("landing_file", "event_context", "event_data", "context_json", "data_json", "parsed")]
     return accepted.select(
