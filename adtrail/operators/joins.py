@@ -18,7 +18,7 @@ from adtrail.operators.aggregates import latest_timestamp
 
 
 def unseen_rows(batch: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``batch`` whose key equals no key of ``existing`` (J1, X6).
+    """Rows of ``batch`` whose key equals no key of ``existing``.
 
     A key with a NULL part never matches, so such rows are always kept.  Only
     the key columns of ``existing`` are read.
@@ -45,7 +45,7 @@ def flag_in_catalog(facts: DataFrame, products: DataFrame, flag_col: str,
                     product_col: str = "product_id", brand_col: str = "brand_id",
                     as_int: bool = False) -> DataFrame:
     """Add a flag saying whether the (product, brand) pair is in the catalog
-    (J3 form: joins the distinct pairs, so fact rows are never multiplied)."""
+    (joins the distinct pairs, so fact rows are never multiplied)."""
     pairs = catalog_pairs(products)
     joined = facts.join(
         pairs,
@@ -58,7 +58,7 @@ def flag_in_catalog(facts: DataFrame, products: DataFrame, flag_col: str,
 
 def match_catalog_rows(facts: DataFrame, products: DataFrame, flag_col: str,
                        product_col: str = "product_id", brand_col: str = "brand_id") -> DataFrame:
-    """Left join to every matching catalog row (J2 form): a fact matching k
+    """Left join to every matching catalog row: a fact matching k
     catalog rows appears k times, and the boolean flag says whether any matched."""
     cat = (products.select(F.col("id").alias("__cat_product_id"), F.col("brand_id").alias("__cat_brand_id"))
            .where(F.col("__cat_product_id").isNotNull() & F.col("__cat_brand_id").isNotNull()))
@@ -73,7 +73,7 @@ def match_catalog_rows(facts: DataFrame, products: DataFrame, flag_col: str,
 def attribute_to_campaigns(facts: DataFrame, campaigns: DataFrame, ts_col: str = "event_created_at",
                            brand_col: str = "brand_id") -> DataFrame:
     """Facts paired with every current campaign row of the same brand whose
-    closed validity range holds the fact's time (inner part of J4).
+    closed validity range holds the fact's time (the inner part of campaign attribution).
 
     A NULL bound matches nothing.  ``campaigns`` must carry ``campaign_brand_id``,
     ``campaign_valid_from`` and ``campaign_valid_to``.  The equi-key is the
@@ -89,7 +89,7 @@ def attribute_to_campaigns(facts: DataFrame, campaigns: DataFrame, ts_col: str =
 
 def join_counts(left: DataFrame, right: DataFrame, on: Sequence[str],
                 count_cols: Sequence[str]) -> DataFrame:
-    """Left join of aggregates on keys, missing counts as 0 (J5)."""
+    """Left join of aggregates on keys, missing counts as 0."""
     joined = left.join(right, list(on), "left")
     for c in count_cols:
         joined = joined.withColumn(c, F.coalesce(F.col(c), F.lit(0).cast("bigint")))
@@ -97,7 +97,7 @@ def join_counts(left: DataFrame, right: DataFrame, on: Sequence[str],
 
 
 def trailing_window(df: DataFrame, ts_col: str, hours: int, latest_col: str = "latest_at") -> DataFrame:
-    """Rows within ``hours`` of the latest non-null time of the whole frame (J6).
+    """Rows within ``hours`` of the latest non-null time of the whole frame.
 
     The global maximum is a scalar subquery: Spark computes the one value in
     its own small job and inlines it as a literal filter, so nothing is

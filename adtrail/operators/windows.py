@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 def keep_latest(df: DataFrame, keys: Sequence[str], ts_col: str,
                 tiebreak: Sequence[str] = ()) -> DataFrame:
-    """One row per key: the row with the latest non-null ``ts_col`` (W1).
+    """One row per key: the row with the latest non-null ``ts_col``.
 
     Ties (and all-NULL times) are broken by the ``tiebreak`` columns, largest
     first, then by the remaining columns, so the result is deterministic.
@@ -30,7 +30,7 @@ def keep_latest(df: DataFrame, keys: Sequence[str], ts_col: str,
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
                     rank_col: str = "__rank") -> DataFrame:
-    """At most ``k`` rows per group by ``order`` (W2); ties are cut by the later
+    """At most ``k`` rows per group by ``order``; ties are cut by the later
     sort keys and the rank is not output.
 
     ``row_number() <= k`` with a literal k is planned with a partial

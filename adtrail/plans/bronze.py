@@ -27,7 +27,7 @@ MAX_LITERAL_REJECTS = 10_000
 
 def normalize_payloads(landing: DataFrame, file_col: str = "landing_file") -> DataFrame:
     """Landing rows with ``context_json``/``data_json`` and a ``parsed`` flag
-    (S4, S5).  One row per input row, copies kept."""
+   .  One row per input row, copies kept."""
     return normalize_documents(landing, {"event_context": "context_json", "event_data": "data_json"})
 
 
@@ -71,7 +71,7 @@ def raw_from_landing(landing: DataFrame, verdicts: DataFrame | None = None) -> D
 
 
 def bronze_events(raw: DataFrame) -> DataFrame:
-    """The bronze event table (P3): envelope keys trimmed out of the context,
+    """The bronze event table: envelope keys trimmed out of the context,
     payload and context kept as JSON text.  No deduplication."""
     ctx = raw.withColumn("__ctx", json_fields(F.col("event_context"), CONTEXT_SCHEMA))
     return ctx.select(
@@ -85,7 +85,7 @@ def bronze_events(raw: DataFrame) -> DataFrame:
 
 
 def incremental_batch(batch: DataFrame, existing: DataFrame, key: str = "event_id") -> DataFrame:
-    """Rows of a bronze batch whose key is NULL or not yet stored (S13, J1).
+    """Rows of a bronze batch whose key is NULL or not yet stored.
     Ids are compared trimmed, as the bronze table stores them."""
     return unseen_rows(batch, existing, [key])
 

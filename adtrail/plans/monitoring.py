@@ -10,7 +10,7 @@ from adtrail.schemas import EVENT_NAMES
 
 
 def discover_new_files(listing: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Listed files whose exact base name the ledger lacks (S2)."""
+    """Listed files whose exact base name the ledger lacks."""
     known = ledger.select(F.col("file_name").alias("__known")).where(F.col("__known").isNotNull())
     return listing.join(known, listing["file_name"] == known["__known"], "left_anti").select(
         "file_name", F.col("arrived_at").cast("timestamp_ntz").alias("arrived_at"))

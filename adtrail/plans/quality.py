@@ -1,4 +1,4 @@
-"""The declared data tests over bronze and silver relations (Q5).
+"""The declared data tests over bronze and silver relations.
 
 Each test is a one-row aggregate of its violations; all of them are combined
 with ``unionByName`` into one report, so the whole suite is one Spark job.

@@ -20,7 +20,7 @@ FINAL_WEEK_HOURS = 7 * 24
 
 
 def top_articles_per_domain(tag_loads: DataFrame, k: int = 5) -> DataFrame:
-    """The k URLs with the most tag-load rows on each domain (R1)."""
+    """The k URLs with the most tag-load rows on each domain."""
     counts = count_by(tag_loads, ["domain", "url"], "cnt_tagloads")
     return top_k_per_group(counts, ["domain"],
                            [F.col("cnt_tagloads").desc(), F.col("url").asc_nulls_last()], k)
@@ -28,7 +28,7 @@ def top_articles_per_domain(tag_loads: DataFrame, k: int = 5) -> DataFrame:
 
 def mount_rate_per_domain(tag_loads: DataFrame, mounts: DataFrame) -> DataFrame:
     """Distinct mount events as a percentage of distinct tag-load events per
-    domain of the tag loads (R2).  A NULL domain never matches mounts."""
+    domain of the tag loads.  A NULL domain never matches mounts."""
     tl = distinct_count_by(tag_loads, ["domain"], "event_id", "total_tagloads")
     mt = distinct_count_by(mounts.where(F.col("domain").isNotNull()), ["domain"], "event_id", "total_mounts")
     joined = join_counts(tl, mt, ["domain"], ["total_mounts"])
@@ -37,7 +37,7 @@ def mount_rate_per_domain(tag_loads: DataFrame, mounts: DataFrame) -> DataFrame:
 
 
 def final_week_clicks(clicks: DataFrame, hours: int = FINAL_WEEK_HOURS) -> DataFrame:
-    """Click rows within ``hours`` of the latest click over all brands (J6)."""
+    """Click rows within ``hours`` of the latest click over all brands."""
     kept = trailing_window(clicks, "event_created_at", hours, "latest_click_at")
     return kept.select("event_id", "brand_id", "product_id", "product_name", "is_product_in_dim",
                        "event_created_at", "latest_click_at")
@@ -46,7 +46,7 @@ def final_week_clicks(clicks: DataFrame, hours: int = FINAL_WEEK_HOURS) -> DataF
 def top_clicked_products_final_week(clicks: DataFrame, k: int = 3,
                                     hours: int = FINAL_WEEK_HOURS) -> DataFrame:
     """The k most clicked (brand, product, name, flag) groups per brand in the
-    final week of clicks (R3)."""
+    final week of clicks."""
     week = final_week_clicks(clicks, hours)
     keys = ["brand_id", "product_id", "product_name", "is_product_in_dim"]
     counts = count_by(week, keys, "click_count")
@@ -86,7 +86,7 @@ def impressions_per_campaign_product(impressions: DataFrame, campaigns: DataFram
 
 
 def top_product_per_campaign(impressions: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """The single most shown product group of each current campaign id (R4)."""
+    """The single most shown product group of each current campaign id."""
     groups = impressions_per_campaign_product(impressions, campaigns)
     top = top_k_per_group(groups, ["campaign_id"],
                           [F.col("total_impression_count").desc(),
@@ -112,10 +112,10 @@ def campaigns_without_impressions(impressions: DataFrame, campaigns: DataFrame)
 
 
 def users_advertised(impressions: DataFrame) -> DataFrame:
-    """Distinct non-null devices shown at least one product (R5)."""
+    """Distinct non-null devices shown at least one product."""
     return distinct_count(impressions, "device_id", "unique_users_advertised_too")
 
 
 def missing_products(impressions: DataFrame) -> DataFrame:
-    """Distinct shown (product, name, brand) with no catalog match (R6)."""
+    """Distinct shown (product, name, brand) with no catalog match."""
     return distinct_rows(unmatched_impressions(impressions), ["product_id", "product_name", "brand_id"])

@@ -26,7 +26,7 @@ ENVELOPE = ("event_created_at",) + ENVELOPE_COLUMNS
 # --- dimensions -------------------------------------------------------------
 
 def typed_products(catalog: DataFrame) -> DataFrame:
-    """Product dimension renamed and cast (P1); one row per catalog row."""
+    """Product dimension renamed and cast; one row per catalog row."""
     return catalog.select(
         F.col("id").alias("product_id"),
         F.col("brand_id").alias("product_brand_id"),
@@ -41,7 +41,7 @@ def typed_products(catalog: DataFrame) -> DataFrame:
 
 
 def typed_campaigns(versions: DataFrame) -> DataFrame:
-    """Campaign dimension renamed and cast (P2); one row per version."""
+    """Campaign dimension renamed and cast; one row per version."""
     return versions.select(
         F.col("id").alias("campaign_id"),
         F.col("name").alias("campaign_name"),
@@ -60,7 +60,7 @@ def typed_campaigns(versions: DataFrame) -> DataFrame:
 
 
 def current_campaigns(typed: DataFrame) -> DataFrame:
-    """Current versions only (P6): the flag IS TRUE; false and NULL drop out."""
+    """Current versions only: the flag IS TRUE; false and NULL drop out."""
     return typed.where(F.col("campaign_current_record").eqNullSafe(True))
 
 
@@ -79,17 +79,17 @@ def campaign_windows(versions: DataFrame) -> DataFrame:
 # --- facts ------------------------------------------------------------------
 
 def events_of_type(bronze: DataFrame, name: str) -> DataFrame:
-    """Exact, case-sensitive match on the untrimmed event name (P4)."""
+    """Exact, case-sensitive match on the untrimmed event name."""
     return bronze.where(F.col("event_name") == F.lit(name))
 
 
 def tag_loads(bronze: DataFrame) -> DataFrame:
-    """TagLoaded events with envelope and payload, not deduplicated (P5)."""
+    """TagLoaded events with envelope and payload, not deduplicated."""
     return events_of_type(bronze, TAG_LOADED).select(*ENVELOPE, "event_data_json")
 
 
 def mount_rows(bronze: DataFrame) -> DataFrame:
-    """One row per element of the ``mounts`` array of Mounts events (P8).
+    """One row per element of the ``mounts`` array of Mounts events.
 
     Empty, missing, null or non-array ``mounts`` give no row; ``image_id`` is
     trimmed with '' for NULL; ``mount_index`` comes from the payload.
@@ -104,7 +104,7 @@ def mount_rows(bronze: DataFrame) -> DataFrame:
 
 
 def click_fields(bronze: DataFrame) -> DataFrame:
-    """Payload fields of ProductClick events, untrimmed, price as double (P7)."""
+    """Payload fields of ProductClick events, untrimmed, price as double."""
     parsed = events_of_type(bronze, PRODUCT_CLICK).withColumn(
         "__p", json_fields(F.col("event_data_json"), CLICK_PAYLOAD_SCHEMA))
     fields = [F.col(f"__p.{f}").alias(f) for f in CLICK_FIELDS if f != "product_price"]
@@ -117,14 +117,14 @@ CLICK_COLUMNS = (*ENVELOPE, "event_data_json", "brand_id", "click_id", "image_id
 
 
 def product_clicks(bronze: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Click facts flagged by catalog match on product and brand (M1).  A click
+    """Click facts flagged by catalog match on product and brand.  A click
     matching k catalog rows appears k times."""
     clicks = click_fields(bronze).select(*CLICK_COLUMNS)
     return match_catalog_rows(clicks, catalog, "is_product_in_dim")
 
 
 def impression_candidates(bronze: DataFrame) -> DataFrame:
-    """One row per element of ``products`` in ProductImpressions events (P9),
+    """One row per element of ``products`` in ProductImpressions events,
     with the parent's ``image_id``."""
     parsed = events_of_type(bronze, PRODUCT_IMPRESSIONS).select(
         *ENVELOPE,
@@ -148,7 +148,7 @@ IMPRESSION_COLUMNS = ("impression_surrogate_key", "event_id", "publisher_id", "d
 
 
 def product_impressions(bronze: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One flagged, keyed row per (event_id, product_id) (M2).
+    """One flagged, keyed row per (event_id, product_id).
 
     Candidates are reduced to the latest per key first (an aggregate that
     combines map-side), so the catalog join sees one row per key.
@@ -161,7 +161,7 @@ def product_impressions(bronze: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def unmatched_impressions(impressions: DataFrame) -> DataFrame:
-    """Impression rows with no catalog match on product and brand (P10)."""
+    """Impression rows with no catalog match on product and brand."""
     return impressions.where(F.col("is_product_brand_in_dim") == 0)
 
 
@@ -190,7 +190,7 @@ FLAG_COLUMNS = {
 
 def payload_counts(bronze: DataFrame) -> DataFrame:
     """Per event name: rows, and rows whose payload holds each profiled key
-    with a non-null value (A4).  One parse per document, one aggregation."""
+    with a non-null value.  One parse per document, one aggregation."""
     parsed = bronze.select("event_name", json_fields(F.col("event_data_json"), PROFILE_SCHEMA).alias("__p"))
     return parsed.groupBy("event_name").agg(
         F.count(F.lit(1)).alias("total_events"),
@@ -198,7 +198,7 @@ def payload_counts(bronze: DataFrame) -> DataFrame:
 
 
 def shape_flags(counts: DataFrame) -> DataFrame:
-    """Add the four 0/1 shape flags (Q6).  A flag is 0 only for its own event
+    """Add the four 0/1 shape flags.  A flag is 0 only for its own event
     name when a required key is never filled or a forbidden key is."""
     cols = []
     for name, column in FLAG_COLUMNS.items():

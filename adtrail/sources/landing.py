@@ -29,7 +29,7 @@ def decoded_file_name(encoded: Column) -> Column:
 
 
 def scan_landing_files(spark: SparkSession, landing_dir: str, glob: str = "*.parquet") -> DataFrame:
-    """Files directly inside ``landing_dir`` matching ``glob`` (S1): path,
+    """Files directly inside ``landing_dir`` matching ``glob``: path,
     base name, size and modification time.  No content is read."""
     listing = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
                .option("recursiveFileLookup", "false").load(landing_dir))
@@ -41,7 +41,7 @@ def scan_landing_files(spark: SparkSession, landing_dir: str, glob: str = "*.par
 
 
 def discover_new_files(files: DataFrame, ledger: DataFrame | None) -> DataFrame:
-    """Files whose exact base name is not in the ledger (S2).  New content
+    """Files whose exact base name is not in the ledger.  New content
     under a known name is skipped."""
     if ledger is None:
         return files
@@ -50,7 +50,7 @@ def discover_new_files(files: DataFrame, ledger: DataFrame | None) -> DataFrame:
 
 
 def read_landing_rows(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Rows of the given Parquet files with their exact base name (S3).
+    """Rows of the given Parquet files with their exact base name.
 
     Schemas are merged, so a column a file lacks reads as NULL.
     """
@@ -60,7 +60,7 @@ def read_landing_rows(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 def conform_raw_schema(df: DataFrame, ingested_at) -> DataFrame:
     """Type the columns of landing rows by name and align them to the raw
-    event table (S6): documents and other columns as text, event times as
+    event table: documents and other columns as text, event times as
     timestamps, ``ingested_at`` constant per load.  Columns the raw table
     does not have are dropped."""
     cols = []
@@ -73,7 +73,7 @@ def conform_raw_schema(df: DataFrame, ingested_at) -> DataFrame:
         elif name in TIMESTAMP_COLUMNS:
             cols.append(parse_event_time(F.col(name)).alias(name))
         elif name in JSON_COLUMNS and isinstance(df.schema[name].dataType, (StructType, MapType, ArrayType)):
-            # A nested payload becomes JSON text with its null members kept (S4).
+            # A nested payload becomes JSON text with its null members kept.
             cols.append(F.to_json(F.col(name), {"ignoreNullFields": "false"}).alias(name))
         else:
             cols.append(F.col(name).cast("string").alias(name))

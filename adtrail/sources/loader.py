@@ -152,7 +152,7 @@ def archive_files(spark: SparkSession, paths: list[str], archive_dir: str) -> No
 
 def ingest_landing(spark: SparkSession, landing_dir: str, tables: LoaderTables,
                    stop_before_ledger: bool = False) -> LoadResult:
-    """One batch run of the loader over a landing directory (S1 to S9)."""
+    """One batch run of the loader over a landing directory."""
     run_started = utc_now()
     ledger = read_table_or_none(spark, tables.ledger)
     new = discover_new_files(scan_landing_files(spark, landing_dir), ledger)

@@ -18,13 +18,13 @@ LOAD_COLUMN = "_load"
 
 
 def materialize_table(df: DataFrame, path: str) -> DataFrame:
-    """Rebuild a table in full (S11) and return the stored copy."""
+    """Rebuild a table in full and return the stored copy."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
-    """Name a relation without storing it (S12)."""
+    """Name a relation without storing it."""
     df.createOrReplaceTempView(name)
     return df
 
@@ -52,7 +52,7 @@ def read_loads(spark: SparkSession, path: str, columns: Sequence[str],
 def load_incremental(spark: SparkSession, batch: DataFrame, path: str, load_id: str,
                      keys: Sequence[str] = ("event_id",), full_refresh: bool = False,
                      exists: bool = True) -> DataFrame:
-    """Append the batch rows whose key is not yet in the table (S13, X6).
+    """Append the batch rows whose key is not yet in the table.
 
     On the first load (``exists`` false) or a full refresh the whole batch is
     written, replacing the table.  Otherwise only the key columns of the

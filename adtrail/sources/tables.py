@@ -23,7 +23,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Scan one input table (S10)."""
+    """Scan one input table."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 
