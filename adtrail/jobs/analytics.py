@@ -143,3 +143,7 @@ def approx_top_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sampled_event_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.sampled_event_mix(Run(spark, tables_dir).bronze())
+
+
+def catalog_brand_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.catalog_brand_conflicts(Run(spark, tables_dir).inputs.product_catalog)

@@ -83,3 +83,14 @@ def duplicate_values(df: DataFrame, col: str) -> DataFrame:
 
 def duplicate_keys(df: DataFrame, cols: list[str]) -> DataFrame:
     return check_unique_combination(df, cols, "occurrences")
+
+
+def catalog_brand_conflicts(catalog: DataFrame) -> DataFrame:
+    """Product ids the catalog lists under more than one brand, with the
+    brands in byte order; impressions of such a product under any other brand
+    count as catalog gaps."""
+    pairs = catalog.where(F.col("id").isNotNull() & F.col("brand_id").isNotNull()).select(
+        F.col("id").alias("product_id"), "brand_id").distinct()
+    return (pairs.groupBy("product_id")
+            .agg(F.count(F.lit(1)).alias("brands"), F.array_sort(F.collect_list("brand_id")).alias("brand_ids"))
+            .where(F.col("brands") > 1))
