@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.jobs.common import Run
+from adtrail.plans.bronze import first_deliveries
 from adtrail.plans.silver import mount_rows
-from adtrail.sources.sinks import load_incremental
+from adtrail.sources.sinks import append_load, load_incremental
 
 
 def _split_by_ledger(run: Run, df: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -51,16 +52,21 @@ def incremental_load_by_batches(spark: SparkSession, tables_dir: str) -> DataFra
     """Replay the incremental bronze load one accepted file at a time in
     ascending byte order of the file name; returns the final table.
 
-    The accepted events are stored once, partitioned by file, so each step
-    reads one partition; each step appends that file's rows whose id is NULL
-    or not yet in the table.  The file list is one name per landing file.
+    Step i appends the rows of file i whose id is NULL or held by no earlier
+    file.  Which rows those are is decided for all files in one set-based pass
+    (the first file per id, an aggregate keyed by id), stored partitioned by
+    file; each step then appends one partition, so a step costs the size of
+    its file rather than a scan of everything loaded so far.
     """
     run = Run(spark, tables_dir)
-    staged = run.publish("bronze_by_file", run.bronze(), partition_by=["source_file_name"])
-    files = sorted(r[0] for r in staged.select("source_file_name").distinct().collect())
+    bronze = run.bronze()
+    admitted = run.publish("admitted_by_file", first_deliveries(bronze, ["source_file_name"]),
+                           partition_by=["source_file_name"])
+    files = [r[0] for r in admitted.select("source_file_name").distinct().collect()]
     files.sort(key=lambda name: name.encode("utf-8"))
     path = run.path("events")
     for step, name in enumerate(files):
-        batch = staged.where(F.col("source_file_name") == name)
-        load_incremental(spark, batch, path, f"{step:08d}", exists=step > 0)
-    return spark.read.parquet(path).select(*staged.columns)
+        append_load(admitted.where(F.col("source_file_name") == name), path, f"{step:08d}")
+    if not files:
+        return admitted
+    return spark.read.parquet(path).select(*bronze.columns)
