@@ -10,7 +10,7 @@ from adtrail.jobs import campaigns, models
 
 
 @pytest.mark.parametrize("job", [models.product_impressions, models.top_product_per_campaign,
-                                 campaigns.impressions_per_campaign_product, models.mount_rate_per_domain])
+                                 models.impressions_per_campaign_product, campaigns.campaign_dashboard])
 def test_same_rows_for_any_partitioning(spark, data_dir, job):
     folder = str(data_dir / "odd")
     results = []
