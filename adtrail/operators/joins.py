@@ -4,19 +4,43 @@ Dimension joins are written declaratively so the planner can pick the
 strategy from real table sizes: a broadcast hash join while a dimension is
 small, a sort-merge join beyond that, with adaptive execution splitting
 skewed fact partitions (hot brands and products) at run time.
+
+Left and anti joins keep rows whose key has a NULL part although such rows
+can never match.  Hashed as they are, all of them would land in one shuffle
+partition, and a missing key can be the most common key of all.  Their join
+key is therefore replaced by one that matches nothing and is spread by a
+hash of the row (``probe_key``), while the other side uses ``lookup_key``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtrail.functions.scalar import minus_hours
 from adtrail.operators.aggregates import latest_timestamp
 
 
+def probe_key(df: DataFrame, cols: Sequence[str]) -> Column:
+    """Join key of the preserved side: the key columns when none is NULL;
+    otherwise a key no ``lookup_key`` equals, spread by a hash of the row."""
+    missing = F.lit(False)
+    for c in cols:
+        missing = missing | df[c].isNull()
+    return F.struct(missing.alias("missing"),
+                    F.when(missing, F.xxhash64(*[df[c] for c in df.columns])).alias("spread"),
+                    *[F.when(~missing, df[c]).alias(f"k{i}") for i, c in enumerate(cols)])
+
+
+def lookup_key(df: DataFrame, cols: Sequence[str]) -> Column:
+    """Join key of the looked-up side, matching ``probe_key`` on equal,
+    non-null keys."""
+    return F.struct(F.lit(False).alias("missing"), F.lit(None).cast("bigint").alias("spread"),
+                    *[df[c].alias(f"k{i}") for i, c in enumerate(cols)])
+
+
 def unseen_rows(batch: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``batch`` whose key equals no key of ``existing``.
 
@@ -24,14 +48,10 @@ def unseen_rows(batch: DataFrame, existing: DataFrame, keys: Sequence[str]) -> D
     the key columns of ``existing`` are read.
     """
     keys = list(keys)
-    stored = existing.select(*[F.col(k).alias(f"__stored_{k}") for k in keys])
-    for k in keys:
-        stored = stored.where(F.col(f"__stored_{k}").isNotNull())
-    cond = None
+    stored = existing.select(*keys)
     for k in keys:
-        part = batch[k] == stored[f"__stored_{k}"]
-        cond = part if cond is None else cond & part
-    return batch.join(stored, cond, "left_anti")
+        stored = stored.where(F.col(k).isNotNull())
+    return batch.join(stored, probe_key(batch, keys) == lookup_key(stored, keys), "left_anti")
 
 
 def catalog_pairs(products: DataFrame, id_col: str = "id", brand_col: str = "brand_id") -> DataFrame:
@@ -49,7 +69,7 @@ def flag_in_catalog(facts: DataFrame, products: DataFrame, flag_col: str,
     pairs = catalog_pairs(products)
     joined = facts.join(
         pairs,
-        (facts[product_col] == pairs["__cat_product_id"]) & (facts[brand_col] == pairs["__cat_brand_id"]),
+        probe_key(facts, [product_col, brand_col]) == lookup_key(pairs, ["__cat_product_id", "__cat_brand_id"]),
         "left")
     hit = F.col("__cat_product_id").isNotNull()
     return joined.withColumn(flag_col, hit.cast("int") if as_int else hit).drop(
@@ -64,7 +84,7 @@ def match_catalog_rows(facts: DataFrame, products: DataFrame, flag_col: str,
            .where(F.col("__cat_product_id").isNotNull() & F.col("__cat_brand_id").isNotNull()))
     joined = facts.join(
         cat,
-        (facts[product_col] == cat["__cat_product_id"]) & (facts[brand_col] == cat["__cat_brand_id"]),
+        probe_key(facts, [product_col, brand_col]) == lookup_key(cat, ["__cat_product_id", "__cat_brand_id"]),
         "left")
     return joined.withColumn(flag_col, F.col("__cat_product_id").isNotNull()).drop(
         "__cat_product_id", "__cat_brand_id")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adtrail.functions.documents import json_fields
 from adtrail.functions.scalar import percent
 from adtrail.operators.checks import check_relationship
-from adtrail.operators.joins import catalog_pairs, join_counts
+from adtrail.operators.joins import catalog_pairs, join_counts, lookup_key, probe_key
 from adtrail.plans.silver import click_fields
 from adtrail.schemas import EVENT_NAMES, MOUNTS, PRODUCT_CLICK, PRODUCT_IMPRESSIONS, TAG_LOADED
 
@@ -148,7 +148,10 @@ def clicks_with_prior_impression(clicks: DataFrame, impressions: DataFrame) -> D
                    .groupBy("page_view_id", "product_id")
                    .agg(F.min("event_created_at").alias("__first_shown")))
     c = clicks.select("event_id", "page_view_id", "product_id", "event_created_at")
-    joined = c.join(first_shown, ["page_view_id", "product_id"], "left")
+    shown = first_shown.select(F.col("page_view_id").alias("__pv"), F.col("product_id").alias("__pid"),
+                               "__first_shown")
+    joined = c.join(shown, probe_key(c, ["page_view_id", "product_id"]) == lookup_key(shown, ["__pv", "__pid"]),
+                    "left")
     return joined.select(
         "event_id", "page_view_id", "product_id", "event_created_at",
         F.coalesce(F.col("__first_shown") <= F.col("event_created_at"), F.lit(False)).alias("has_prior_impression"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from adtrail.functions.documents import json_fields, normalize_documents
 from adtrail.functions.scalar import clean_text
-from adtrail.operators.joins import unseen_rows
+from adtrail.operators.joins import lookup_key, probe_key, unseen_rows
 from adtrail.schemas import CONTEXT_SCHEMA, ENVELOPE_KEYS
 
 # Most rejected file names applied as a literal filter; more use an anti join.
@@ -100,8 +100,8 @@ def first_deliveries(bronze: DataFrame, order_cols: list[str], key: str = "event
     on the key; no group is ever collected whole.
     """
     first = (bronze.where(F.col(key).isNotNull())
-             .groupBy(key).agg(F.min(F.struct(*order_cols)).alias("__first")))
-    joined = bronze.join(first, key, "left")
+             .groupBy(F.col(key).alias("__first_key")).agg(F.min(F.struct(*order_cols)).alias("__first")))
+    joined = bronze.join(first, probe_key(bronze, [key]) == lookup_key(first, ["__first_key"]), "left")
     cond = F.col("__first").isNull()
     match = None
     for c in order_cols:
