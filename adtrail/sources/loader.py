@@ -100,7 +100,8 @@ def load_files(spark: SparkSession, files: DataFrame, tables: LoaderTables,
     rejected = sorted(n for n, (_, bad) in verdicts.items() if bad > 0)
     accepted = [r["file_name"] for r in listed if r["file_name"] not in rejected]
     if rows is not None and accepted:
-        write_raw(rows.where(F.col("source_file_name").isin(accepted)), tables)
+        # Rejected files are few; the accepted ones may be many.
+        write_raw(rows.where(~F.col("source_file_name").isin(rejected)) if rejected else rows, tables)
     files_df = spark.createDataFrame([(r["file_name"], r["modified_at"]) for r in listed],
                                      "file_name string, arrived_at timestamp_ntz")
     if stop_before_ledger:
@@ -117,7 +118,9 @@ def load_files(spark: SparkSession, files: DataFrame, tables: LoaderTables,
         rejects.write.mode("append").parquet(tables.rejects)
     if tables.archive_dir and accepted:
         archive_files(spark, [r["path"] for r in listed if r["file_name"] in set(accepted)], tables.archive_dir)
-    raw_rows = (read_raw(spark, tables).where(F.col("source_file_name").isin(accepted))
+    # The rows this load wrote carry its load time (files reloaded after a
+    # crash were rewritten with it too).
+    raw_rows = (read_raw(spark, tables).where(F.col("ingested_at") == F.lit(ingested_at))
                 if accepted and rows is not None and read_table_or_none(spark, tables.raw) is not None
                 else spark.createDataFrame([], read_raw_schema()))
     return LoadResult(raw_rows, ledger_rows, rejects, files_df, accepted)
