@@ -13,6 +13,7 @@ and rejected files are recorded and left in place to be retried.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -80,13 +81,17 @@ def read_raw(spark: SparkSession, tables: LoaderTables) -> DataFrame:
 
 
 def load_files(spark: SparkSession, files: DataFrame, tables: LoaderTables,
-               run_started: dt.datetime | None = None, stop_before_ledger: bool = False) -> LoadResult:
+               run_started: dt.datetime | None = None, stop_before_ledger: bool = False,
+               steps: Sequence[Callable[[LoadResult], None]] = ()) -> LoadResult:
     """Load the given files (``path``, ``file_name``, ``modified_at``).
 
     The list of files of one load is collected to the driver, as Spark's own
     file index does, and the per-file verdicts (one row per file) likewise;
-    no event row passes through the driver.  ``stop_before_ledger`` ends the
-    load right after the data write, as a crash there would.
+    no event row passes through the driver.  ``steps`` run on the loaded rows
+    after the data write and before the ledger write, so a failure anywhere
+    before the ledger makes the next run load those files (and run the steps)
+    again.  ``stop_before_ledger`` ends the load right after the data write,
+    as a crash there would.
     """
     ingested_at = run_started or utc_now()
     listed = files.select("path", "file_name", "modified_at").collect()
@@ -102,28 +107,31 @@ def load_files(spark: SparkSession, files: DataFrame, tables: LoaderTables,
     if rows is not None and accepted:
         # Rejected files are few; the accepted ones may be many.
         write_raw(rows.where(~F.col("source_file_name").isin(rejected)) if rejected else rows, tables)
-    files_df = spark.createDataFrame([(r["file_name"], r["modified_at"]) for r in listed],
-                                     "file_name string, arrived_at timestamp_ntz")
     if stop_before_ledger:
         raise LoadInterrupted(accepted)
+    files_df = spark.createDataFrame([(r["file_name"], r["modified_at"]) for r in listed],
+                                     "file_name string, arrived_at timestamp_ntz")
+    # The rows this load wrote carry its load time (files reloaded after a
+    # crash were rewritten with it too).
+    raw_rows = (read_raw(spark, tables).where(F.col("ingested_at") == F.lit(ingested_at))
+                if accepted and rows is not None and read_table_or_none(spark, tables.raw) is not None
+                else spark.createDataFrame([], read_raw_schema()))
     processed_at = utc_now()
     ledger_rows = spark.createDataFrame(
         [(n, processed_at, verdicts.get(n, (0, 0))[0]) for n in accepted], LEDGER_SCHEMA)
-    if accepted:
-        ledger_rows.write.mode("append").parquet(tables.ledger)
     rejects = spark.createDataFrame(
         [(n, processed_at, f"{verdicts[n][1]} of {verdicts[n][0]} rows hold a document that is "
                            "neither JSON nor a Python literal") for n in rejected], REJECTS_SCHEMA)
+    result = LoadResult(raw_rows, ledger_rows, rejects, files_df, accepted)
+    for step in steps:
+        step(result)
+    if accepted:
+        ledger_rows.write.mode("append").parquet(tables.ledger)
     if rejected:
         rejects.write.mode("append").parquet(tables.rejects)
     if tables.archive_dir and accepted:
         archive_files(spark, [r["path"] for r in listed if r["file_name"] in set(accepted)], tables.archive_dir)
-    # The rows this load wrote carry its load time (files reloaded after a
-    # crash were rewritten with it too).
-    raw_rows = (read_raw(spark, tables).where(F.col("ingested_at") == F.lit(ingested_at))
-                if accepted and rows is not None and read_table_or_none(spark, tables.raw) is not None
-                else spark.createDataFrame([], read_raw_schema()))
-    return LoadResult(raw_rows, ledger_rows, rejects, files_df, accepted)
+    return result
 
 
 class LoadInterrupted(RuntimeError):
