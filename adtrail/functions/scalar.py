@@ -53,6 +53,12 @@ def minus_hours(ts: Column, hours: int) -> Column:
     return ts - F.make_dt_interval(F.lit(0), F.lit(hours))
 
 
+def hour_start(ts: Column) -> Column:
+    """Start of the hour of a timestamp_ntz, computed from its fields so no
+    time zone (and no daylight-saving gap) is involved."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
 def percent(numerator: Column, denominator: Column, scale: int = 2) -> Column:
     """100 * numerator / denominator as an exact decimal rounded half up;
     NULL when the denominator is 0 or NULL."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtrail.functions.documents import json_fields
-from adtrail.functions.scalar import percent
+from adtrail.functions.scalar import hour_start, percent
 from adtrail.operators.checks import check_relationship
 from adtrail.operators.joins import catalog_pairs, join_counts, lookup_key, probe_key
 from adtrail.plans.silver import click_fields
@@ -33,7 +33,7 @@ def publisher_daily_activity(bronze: DataFrame) -> DataFrame:
 def hourly_event_volume(bronze: DataFrame) -> DataFrame:
     """Per (hour, event name), every name value included: rows and distinct ids."""
     ev = bronze.where(F.col("event_created_at").isNotNull())
-    return ev.groupBy(F.date_trunc("hour", "event_created_at").cast("timestamp_ntz").alias("hour"),
+    return ev.groupBy(hour_start(F.col("event_created_at")).alias("hour"),
                       "event_name").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("event_id").alias("distinct_events"))

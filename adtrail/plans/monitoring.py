@@ -46,8 +46,7 @@ def late_events_per_file(landing: DataFrame, listing: DataFrame, late_hours: int
         F.count_if(late).alias("late_rows"),
         F.count_if(F.col("event_created_at").isNull()).alias("undated_rows"),
         F.min("event_created_at").alias("oldest_event"))
-    hours = ((F.unix_micros(F.col("arrived_at").cast("timestamp")) -
-              F.unix_micros(F.col("oldest_event").cast("timestamp"))) / F.lit(3_600_000_000.0))
+    hours = F.timestamp_diff("MICROSECOND", F.col("oldest_event"), F.col("arrived_at")) / F.lit(3_600_000_000.0)
     return agg.select("file_name", "rows", "late_rows", "undated_rows", "oldest_event",
                       hours.cast("double").alias("max_lateness_hours"))
 

@@ -28,6 +28,12 @@ def decoded_file_name(encoded: Column) -> Column:
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
+def ntz_literal(value) -> Column:
+    """A naive datetime as a timestamp_ntz literal, independent of the
+    session and process time zones."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def scan_landing_files(spark: SparkSession, landing_dir: str, glob: str = "*.parquet") -> DataFrame:
     """Files directly inside ``landing_dir`` matching ``glob``: path,
     base name, size and modification time.  No content is read."""
@@ -66,7 +72,7 @@ def conform_raw_schema(df: DataFrame, ingested_at) -> DataFrame:
     cols = []
     for name in RAW_EVENT_COLUMNS:
         if name == "ingested_at":
-            cols.append(F.lit(ingested_at).cast("timestamp_ntz").alias(name))
+            cols.append(ntz_literal(ingested_at).alias(name))
         elif name not in df.columns:
             dtype = "timestamp_ntz" if name in TIMESTAMP_COLUMNS else "string"
             cols.append(F.lit(None).cast(dtype).alias(name))

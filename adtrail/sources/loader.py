@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from adtrail.functions.documents import normalize_documents
 from adtrail.schemas import LEDGER_SCHEMA, RAW_EVENT_COLUMNS, REJECTS_SCHEMA
-from adtrail.sources.landing import (conform_raw_schema, discover_new_files, read_landing_rows,
+from adtrail.sources.landing import (conform_raw_schema, discover_new_files, ntz_literal, read_landing_rows,
                                      scan_landing_files)
 
 
@@ -113,7 +113,7 @@ def load_files(spark: SparkSession, files: DataFrame, tables: LoaderTables,
                                      "file_name string, arrived_at timestamp_ntz")
     # The rows this load wrote carry its load time (files reloaded after a
     # crash were rewritten with it too).
-    raw_rows = (read_raw(spark, tables).where(F.col("ingested_at") == F.lit(ingested_at))
+    raw_rows = (read_raw(spark, tables).where(F.col("ingested_at") == ntz_literal(ingested_at))
                 if accepted and rows is not None and read_table_or_none(spark, tables.raw) is not None
                 else spark.createDataFrame([], read_raw_schema()))
     processed_at = utc_now()
