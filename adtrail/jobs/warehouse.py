@@ -113,18 +113,19 @@ def build_with_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All declared data tests over the bronze and silver relations, stored
-    as a table.  The relations are read once each from their stored copies."""
+    as a table.  Each tested relation is stored once first, so tests that
+    share a relation read the stored copy instead of re-parsing documents."""
     run = Run(spark, tables_dir)
+    bronze = run.stored("bronze")
+    catalog = run.inputs.product_catalog
     relations = {
-        "events_full_refresh": run.stored("bronze"),
-        "payload_profile": silver.payload_profile(run.stored("bronze")),
+        "events_full_refresh": bronze,
+        "payload_profile": silver.payload_profile(bronze),
         "typed_products": run.typed_products(),
         "current_campaigns": silver.current_campaigns(run.typed_campaigns()),
+        "tag_loads": run.publish("tag_loads", silver.tag_loads(bronze)),
+        "mount_rows": run.publish("mount_rows", silver.mount_rows(bronze)),
+        "product_clicks": run.publish("product_clicks", silver.product_clicks(bronze, catalog)),
+        "product_impressions": run.publish("product_impressions", silver.product_impressions(bronze, catalog)),
     }
-    bronze = relations["events_full_refresh"]
-    relations["tag_loads"] = silver.tag_loads(bronze)
-    relations["mount_rows"] = silver.mount_rows(bronze)
-    relations["product_clicks"] = silver.product_clicks(bronze, run.inputs.product_catalog)
-    relations["product_impressions"] = silver.product_impressions(bronze, run.inputs.product_catalog)
     return run.publish("quality_report", quality.run_tests(relations).coalesce(1))
-
