@@ -25,9 +25,9 @@ from adtrail.schemas import CONTEXT_SCHEMA, ENVELOPE_KEYS
 MAX_LITERAL_REJECTS = 10_000
 
 
-def normalize_payloads(landing: DataFrame, file_col: str = "landing_file") -> DataFrame:
-    """Landing rows with ``context_json``/``data_json`` and a ``parsed`` flag
-   .  One row per input row, copies kept."""
+def normalize_payloads(landing: DataFrame) -> DataFrame:
+    """Landing rows with ``context_json``/``data_json`` and a ``parsed`` flag.
+    One row per input row, copies kept."""
     return normalize_documents(landing, {"event_context": "context_json", "event_data": "data_json"})
 
 
