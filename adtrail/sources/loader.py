@@ -60,7 +60,7 @@ def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 def file_verdicts(rows: DataFrame) -> DataFrame:
     """Per file: row count and rows holding an unparseable document.  One
     aggregate row per file, combined map-side."""
-    return rows.groupBy("source_file_name").agg(
+    return rows.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(~F.col("parsed")).alias("bad_rows"))
 
@@ -70,6 +70,32 @@ def normalized_rows(spark: SparkSession, paths: list[str], ingested_at: dt.datet
     return normalize_documents(conformed, {"event_context": "event_context", "event_data": "event_data"})
 
 
+def judge_files(spark: SparkSession, paths: list[str], ingested_at: dt.datetime
+                ) -> tuple[DataFrame, dict[str, tuple[int, int]]]:
+    """Normalised rows of the files and their per-file verdicts."""
+    rows = normalized_rows(spark, paths, ingested_at)
+    verdicts = {r["file_name"]: (r["rows"], r["bad_rows"])
+                for r in file_verdicts(rows.select(F.col("source_file_name").alias("file_name"), "parsed"))
+                .collect()}
+    return rows, verdicts
+
+
+def unreadable_files(spark: SparkSession, listed: list) -> dict[str, str]:
+    """Files Spark cannot read (a corrupt footer or page), with the error.
+
+    Only run after a scan of the whole load failed: each file is then read in
+    full on its own (one small job per file), so the others can still load.
+    """
+    bad = {}
+    for r in listed:
+        try:
+            df = spark.read.parquet(r["path"])
+            df.select(F.max(F.xxhash64(*df.columns))).collect()
+        except Exception as err:  # the file's own read error is its reject reason
+            bad[r["file_name"]] = f"unreadable file: {str(err).splitlines()[0][:500]}"
+    return bad
+
+
 def write_raw(rows: DataFrame, tables: LoaderTables) -> None:
     """Write accepted rows, replacing the partitions of their files."""
     (rows.select(*RAW_EVENT_COLUMNS).write.mode("overwrite")
@@ -97,12 +123,17 @@ def load_files(spark: SparkSession, files: DataFrame, tables: LoaderTables,
     listed = files.select("path", "file_name", "modified_at").collect()
     paths = [r["path"] for r in listed]
     verdicts: dict[str, tuple[int, int]] = {}
+    unreadable: dict[str, str] = {}
     rows = None
     if paths:
-        rows = normalized_rows(spark, paths, ingested_at)
-        verdicts = {r["source_file_name"]: (r["rows"], r["bad_rows"])
-                    for r in file_verdicts(rows.select("source_file_name", "parsed")).collect()}
-    rejected = sorted(n for n, (_, bad) in verdicts.items() if bad > 0)
+        try:
+            rows, verdicts = judge_files(spark, paths, ingested_at)
+        except Exception:  # a file Spark cannot read fails the whole scan
+            unreadable = unreadable_files(spark, listed)
+            readable = [r["path"] for r in listed if r["file_name"] not in unreadable]
+            if readable:
+                rows, verdicts = judge_files(spark, readable, ingested_at)
+    rejected = sorted({n for n, (_, bad) in verdicts.items() if bad > 0} | set(unreadable))
     accepted = [r["file_name"] for r in listed if r["file_name"] not in rejected]
     if rows is not None and accepted:
         # Rejected files are few; the accepted ones may be many.
@@ -120,8 +151,9 @@ def load_files(spark: SparkSession, files: DataFrame, tables: LoaderTables,
     ledger_rows = spark.createDataFrame(
         [(n, processed_at, verdicts.get(n, (0, 0))[0]) for n in accepted], LEDGER_SCHEMA)
     rejects = spark.createDataFrame(
-        [(n, processed_at, f"{verdicts[n][1]} of {verdicts[n][0]} rows hold a document that is "
-                           "neither JSON nor a Python literal") for n in rejected], REJECTS_SCHEMA)
+        [(n, processed_at, unreadable.get(n) or f"{verdicts[n][1]} of {verdicts[n][0]} rows hold a document "
+                                                "that is neither JSON nor a Python literal")
+         for n in rejected], REJECTS_SCHEMA)
     result = LoadResult(raw_rows, ledger_rows, rejects, files_df, accepted)
     for step in steps:
         step(result)
