@@ -10,7 +10,7 @@ from adtrail.plans.bronze import bronze_events, file_verdicts, raw_from_landing
 from adtrail.plans.silver import (campaign_windows, mount_rows, product_clicks, product_impressions,
                                   tag_loads, typed_campaigns, typed_products)
 from adtrail.session import new_run_dir, shared_dir
-from adtrail.sources.sinks import materialize_table
+from adtrail.sources.sinks import materialize_once, materialize_table
 from adtrail.sources.tables import LANDING_EVENTS, Inputs, path_exists, table_version
 
 
@@ -70,9 +70,9 @@ class Run:
         def build() -> DataFrame:
             version = table_version(self.spark, self.inputs.tables_dir, LANDING_EVENTS)
             path = f"{shared_dir(self.spark)}/adtrail/file_verdicts/{version}"
-            if not path_exists(self.spark, f"{path}/_SUCCESS"):
-                file_verdicts(self.inputs.landing_events).coalesce(1).write.mode("overwrite").parquet(path)
-            return self.spark.read.parquet(path)
+            if path_exists(self.spark, f"{path}/_SUCCESS"):
+                return self.spark.read.parquet(path)
+            return materialize_once(file_verdicts(self.inputs.landing_events).coalesce(1), path)
         return self._get("file_verdicts", build)
 
     def raw(self) -> DataFrame:

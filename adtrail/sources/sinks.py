@@ -7,6 +7,7 @@ or driver failure) rewrites its own partition instead of adding duplicates.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,27 @@ def materialize_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def materialize_once(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` at ``path`` unless a complete copy is already there, and
+    return the stored copy.
+
+    The data is written to a fresh folder beside ``path`` and renamed into
+    place, so concurrent writers never mix their files: the first rename
+    wins and the others drop their own copy.
+    """
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
+        staging = f"{path}.staging-{uuid.uuid4().hex}"
+        df.write.parquet(staging)
+        fs.mkdirs(target.getParent())
+        if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target):
+            fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
+    return spark.read.parquet(path)
+
+
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
     """Name a relation without storing it."""
     df.createOrReplaceTempView(name)
