@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text a NULL part is written as inside a surrogate key (the common dbt-utils
-# convention, so keys match those of existing warehouses).
+# Text a NULL part is written as inside a surrogate key: a widely used
+# convention, kept so keys match those already stored in existing warehouses.
 SURROGATE_NULL = "_dbt_utils_surrogate_key_null_"
 
 
