@@ -55,28 +55,35 @@ def later_places(hashes: np.ndarray, docs: np.ndarray, places: np.ndarray) -> np
     return later
 
 
-def pack(slices: np.ndarray, docs: np.ndarray, places: np.ndarray, hashes: np.ndarray | None) -> pd.DataFrame:
+def planes(numbers: np.ndarray) -> bytes:
+    """The numbers as bytes, lowest 16 bits of all first; the higher ones hardly vary and compress to nothing."""
+    return np.ascontiguousarray(numbers.view(np.uint16).reshape(len(numbers), -1).T).tobytes()
+
+
+def numbers(stored: bytes, kind: type) -> np.ndarray:
+    """The numbers that ``planes`` wrote."""
+    return np.frombuffer(stored, np.uint16).reshape(np.dtype(kind).itemsize // 2, -1).T.copy().view(kind).ravel()
+
+
+def pack(slices: np.ndarray, docs: np.ndarray, places: np.ndarray, hashes: np.ndarray | None = None) -> pd.DataFrame:
     """One row for each slice.  Without hashes, the places are known to be repeats."""
     order = np.lexsort((places, docs, slices))
     slices, docs, places = slices[order], docs[order], places[order].astype(np.uint32)
     rows = []
     for part in np.split(np.arange(len(slices)), np.flatnonzero(np.diff(slices)) + 1) if len(slices) else ():
         ids, counts = np.unique(docs[part], return_counts=True)
-        # Low and high halves apart: the high ones are nearly all zero and compress to nothing.
-        halves = np.ascontiguousarray(places[part].view(np.uint16).reshape(-1, 2).T)
-        rows.append((int(slices[part[0]]), ids.tobytes(), counts.astype(np.uint32).tobytes(), halves.tobytes(),
+        rows.append((int(slices[part[0]]), planes(ids), planes(counts.astype(np.uint32)), planes(places[part]),
                      None if hashes is None else hashes[order[part]].tobytes()))
     return pd.DataFrame(rows, columns=["slice", "docs", "counts", "places", "hashes"])
 
 
 def unpack(row) -> tuple[np.ndarray, np.ndarray]:
     """Documents and places of a packed row, entry by entry."""
-    docs = np.repeat(np.frombuffer(row.docs, np.int64), np.frombuffer(row.counts, np.uint32))
-    return docs, np.frombuffer(row.places, np.uint16).reshape(2, -1).T.copy().view(np.uint32).ravel()
+    return np.repeat(numbers(row.docs, np.int64), numbers(row.counts, np.uint32)), numbers(row.places, np.uint32)
 
 
-def repeated_places(docs: DataFrame, window_words: int, id_col: str, text_col: str) -> DataFrame:
-    """Places at which a repeated window starts: ``(id, places)``, several rows a document, ``places`` packed."""
+def removal_intervals(docs: DataFrame, window_words: int, id_col: str, text_col: str) -> DataFrame:
+    """The words to remove from each document that has any: ``(id, starts, ends)``, with disjoint intervals."""
     slices = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -100,31 +107,38 @@ def repeated_places(docs: DataFrame, window_words: int, id_col: str, text_col: s
         later = later_places(hashes, ids, places)
         first = ~later
         yield pack((hashes[first] % np.uint64(slices)).astype(np.int32), ids[first], places[first], hashes[first])
-        yield pack((ids[later] % slices).astype(np.int32), ids[later], places[later], None)
+        yield pack((ids[later] % slices).astype(np.int32), ids[later], places[later])
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, compared = [], []
+        compared = []
         for batch in batches:
             for row in batch.itertuples():
                 if row.hashes is None:
-                    known.append(unpack(row))
+                    yield pd.DataFrame([row[1:]], columns=batch.columns)
                 else:
                     compared.append((np.frombuffer(row.hashes, np.uint64), *unpack(row)))
         if compared:
             hashes, ids, places = map(np.concatenate, zip(*compared))
             compared.clear()
             later = later_places(hashes, ids, places)
-            known.append((ids[later], places[later]))
-        if known:
-            ids, places = map(np.concatenate, zip(*known))
-            order = np.argsort(ids, kind="stable")
-            ids, places = ids[order], places[order].astype(np.uint32)
-            starts = np.flatnonzero(np.diff(ids, prepend=ids[:1] - 1))
-            yield pd.DataFrame({"id": ids[starts], "places": [p.tobytes() for p in np.split(places, starts[1:])]})
+            yield pack((ids[later] % slices).astype(np.int32), ids[later], places[later])
+
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = [unpack(row) for batch in batches for row in batch.itertuples()]
+        if found:
+            ids, places = map(np.concatenate, zip(*found))
+            order = np.lexsort((places, ids))
+            ids, places = ids[order], places[order].astype(np.int32)
+            apart = (np.diff(ids) != 0) | (np.diff(places) > window_words)
+            first, last = np.append(0, np.flatnonzero(apart) + 1), np.append(np.flatnonzero(apart), len(ids) - 1)
+            ids, starts, ends = ids[first], places[first], places[last] + window_words
+            each = np.flatnonzero(np.diff(ids)) + 1
+            yield pd.DataFrame({"id": ids[np.append(0, each)], "starts": np.split(starts, each), "ends": np.split(ends, each)})
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     return (rows.mapInPandas(gather, PACKED).repartitionById(slices, "slice")
-            .mapInPandas(compare, "id long, places binary"))
+            .mapInPandas(compare, PACKED).repartitionById(slices, "slice")
+            .mapInPandas(merge, "id long, starts array<int>, ends array<int>"))
 
 
 def remove_repeated_windows(docs: DataFrame, window_words: int = 20,
@@ -142,22 +156,17 @@ def remove_repeated_windows(docs: DataFrame, window_words: int = 20,
     id are returned whole and make no other text a repeat.
     """
     @F.pandas_udf("n_words long, n_removed long, kept_text string")
-    def cut(texts: pd.Series, repeats: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, places in zip(texts, repeats):
+        for text, first, last in zip(texts, starts, ends):
             words = (text or "").encode("utf-8").split()
-            edges = np.zeros(len(words) + 1, np.int32)
-            if places is not None and len(places):
-                starts = np.frombuffer(b"".join(places), np.uint32).astype(np.int64)
-                starts = starts[starts + window_words <= len(words)]
-                np.add.at(edges, starts, 1)
-                np.add.at(edges, starts + window_words, -1)
-            kept = np.cumsum(edges[:-1]) == 0
+            kept = np.ones(len(words), bool)
+            for start, end in zip(first, last) if first is not None else ():
+                kept[start:end] = False
             rows.append((len(words), len(words) - int(kept.sum()), b" ".join(compress(words, kept)).decode("utf-8")))
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_text"])
 
-    places = (repeated_places(docs, window_words, id_col, text_col)
-              .groupBy("id").agg(F.collect_list("places").alias("repeats")))  # at most one place for each word
-    joined = docs.alias("d").join(places.alias("p"), F.col(f"d.{id_col}") == F.col("p.id"), "left")
-    return (joined.select("d.*", cut(F.col(f"d.{text_col}"), F.col("p.repeats")).alias("_cut"))
+    intervals = removal_intervals(docs, window_words, id_col, text_col)
+    joined = docs.alias("d").join(intervals.alias("p"), F.col(f"d.{id_col}") == F.col("p.id"), "left")
+    return (joined.select("d.*", cut(F.col(f"d.{text_col}"), F.col("p.starts"), F.col("p.ends")).alias("_cut"))
             .select(*(F.col(f"`{c}`") for c in docs.columns if c not in ("n_words", "n_removed", "kept_text")), "_cut.*"))
