@@ -49,12 +49,13 @@ def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     if not unsure.isEmpty():
         # Documents that hold such a chunk are told apart by their whole text as well.
         held = (texts.select("id", F.explode(F.transform(chunks, lambda chunk: chunk_fingerprint(chunk))).alias("print"))
-                .join(unsure, "print", "left_semi").select("id").distinct())
-        doubtful = texts.join(held.withColumn("doubtful", F.lit(True)), texts["id"].eqNullSafe(held["id"]), "left")
-        recipes = doubtful.select(texts["id"], F.transform(chunks, lambda chunk: chunk_fingerprint(chunk)).alias("recipe"),
+                .join(unsure, "print", "left_semi").select(F.col("id").alias("held_id"), F.lit(True).alias("doubtful")).distinct())
+        doubtful = texts.join(held, F.col("id").eqNullSafe(F.col("held_id")), "left")
+        recipes = doubtful.select("id", F.transform(chunks, lambda chunk: chunk_fingerprint(chunk)).alias("recipe"),
                                   F.sha2("text", 256).alias("text_sha256"), F.when(F.col("doubtful"), F.col("text")).alias("text"))
     recipes = stored(recipes.withColumn("text", F.coalesce("text", F.lit(""))))
-    groups = recipes.groupBy("recipe", "text").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
+    # Stored, so that the join deals out both sides itself and can split up a group of very many copies.
+    groups = stored(recipes.groupBy("recipe", "text").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size")))
     return (recipes.join(groups, ["recipe", "text"])
             .select(F.col("id").alias(id_col), "keep_id", "group_size",
                     F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"))

@@ -192,7 +192,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3,
     roots = connected_components(linked_fingerprints(firsts.select("fingerprint"), max_bits))
     members = (firsts.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
                .withColumn("root", F.coalesce("root", "fingerprint")))
-    components = (members.join(members.groupBy("root").agg(F.min("first").alias("component_id")), "root")
-                  .select("fingerprint", "component_id"))
+    # Stored, so that the last join deals out both sides itself and can split up very many copies of one text.
+    components = stored(members.join(members.groupBy("root").agg(F.min("first").alias("component_id")), "root")
+                        .select("fingerprint", "component_id"))
     return (prints.join(components, "fingerprint")
             .select(F.col("id").alias(id_col), "fingerprint", "component_id"))

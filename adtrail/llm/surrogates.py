@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from adtrail.llm.storage import stored
 
-MALE = r"Mr|Herrn?|Monsieur|Señor|Sr|Signor|господин|г-н"
-FEMALE = r"Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Signora|госпожа|г-жа"
+MALE = r"Mr|Herrn?|Monsieur|Señor|Sr|Signor|[Гг]осподин|г-н"
+FEMALE = r"Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Signora|[Гг]оспожа|г-жа"
 NAME = r"\p{Lu}[\p{L}'’-]+"
 #: Kinds of private data in order of preference, each with its pattern.
 PATTERNS = {
