@@ -16,6 +16,8 @@ from adtrail.llm.storage import stored
 SPACE = r"[\x20\x09-\x0D]+"
 NO_SPACE = r"[^\x20\x09-\x0D]"
 SYMBOLS = "[#*$%&|<>]"
+#: Parts that a group of documents is joined in.
+SALTS = 64
 #: Words in the windows whose repetition is counted.
 WINDOW = 8
 #: Chi-square with four degrees of freedom, one for each transformed statistic: median and 99.99 % point.
@@ -72,6 +74,12 @@ def text_statistics(docs: DataFrame, text: Column) -> DataFrame:
     return frame.withColumn("n_repeat_words", F.coalesce(total, F.lit(0)).cast("long")).drop("_starts")
 
 
+def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rows`` with the columns of their group.  Each group is met in SALTS places, so none gathers in one task."""
+    spread = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return rows.withColumn("salt", F.pmod(F.xxhash64("id", "word_chars"), F.lit(SALTS)).cast("int")).join(spread, ["group", "salt"]).drop("salt")
+
+
 def _distance(centre: str = "c", spread: str = "l") -> Column:
     """Squared Mahalanobis distance from the columns of a group's centre and Cholesky factor."""
     solved: list[Column] = []
@@ -108,17 +116,17 @@ def robust_distances(rows: DataFrame, steps: int = 3) -> DataFrame:
                               *((F.pow((F.col(n)[2] - F.col(n)[0]) / 1.349, 2) if i == j else F.lit(0.0)).alias(f"s{i}{j}")
                                 for i, n in enumerate(names) for j in range(i + 1)))
     for _ in range(steps):
-        placed = rows.join(stored(_factored(groups)), "group").withColumn("distance", _distance())
+        placed = _with_group(rows, stored(_factored(groups))).withColumn("distance", _distance())
         halves = stored(placed.groupBy("group").agg(F.percentile_approx("distance", 0.5, 1000).alias("half")))
-        groups = (placed.join(halves, "group").where("distance <= half").groupBy("group")
+        groups = (_with_group(placed, halves).where("distance <= half").groupBy("group")
                   .agg(*(F.avg(n).alias(f"c{i}") for i, n in enumerate(names)),
                        *(F.covar_pop(a, b).alias(f"s{i}{j}") for i, a in enumerate(names) for j, b in enumerate(names[:i + 1]))))
     groups = stored(_factored(groups))
-    placed = rows.join(groups, "group").withColumn("distance", _distance())
+    placed = _with_group(rows, groups).withColumn("distance", _distance())
     # A half's covariance is too small for the whole; the median distance tells by how much.
     scale = (placed.groupBy("group").agg(F.percentile_approx("distance", 0.5, 1000).alias("half"))
              .select("group", F.greatest(F.col("half") / MEDIAN_DISTANCE, F.lit(1.0)).alias("scale")))
-    return (placed.join(stored(scale), "group").withColumn("distance", F.col("distance") / F.col("scale"))
+    return (_with_group(placed, stored(scale)).withColumn("distance", F.col("distance") / F.col("scale"))
             .select(*rows.columns, "distance"))
 
 
@@ -139,7 +147,7 @@ def judge_quality(docs: DataFrame, min_words: int = 20, max_repeat_percent: int
     passed = counted.where("not base_failed").withColumns({name: F.expr(rule) for name, (rule, _) in TRANSFORMED.items()})
     sizes = passed.groupBy("group").count().select("group", (F.col("count") >= min_group).alias("large"))
     own_group = F.when(F.col("large"), F.to_json("group", {"ignoreNullFields": "false"})).otherwise("")
-    judged = robust_distances(stored(passed.join(sizes, "group").withColumn("group", own_group).drop("large")))
+    judged = robust_distances(stored(_with_group(passed, sizes).withColumn("group", own_group).drop("large")))
     shown = ["id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     return (judged.select(*shown, "distance").unionByName(counted.where("base_failed").select(*shown), allowMissingColumns=True)
             .withColumn("kept", F.coalesce(F.col("distance") <= CUTOFF, F.lit(False))).withColumnRenamed("id", id_col))
