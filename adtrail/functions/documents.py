@@ -17,9 +17,19 @@ from pyspark.sql import functions as F
 from adtrail.functions.pyliteral import literal_documents_to_json
 
 
+# Changes when the same text may get another verdict, so that stored verdicts are made anew.
+READER_VERSION = 2
+END_MARK = "~end~"
+
+
 def is_json(col: Column) -> Column:
-    """True when the text is strict JSON (checked on the JVM)."""
-    return F.try_parse_json(col).isNotNull()
+    """True when the whole text is one strict JSON document (checked on the JVM).
+
+    The JSON reader stops at the end of the first document, so the text is read
+    as the first of two array elements and the second must still be there.
+    """
+    framed = F.try_parse_json(F.concat(F.lit("["), col, F.lit(f',"{END_MARK}"]')))
+    return F.coalesce(F.try_variant_get(framed, "$[1]", "string") == END_MARK, F.lit(False))
 
 
 def normalize_documents(df: DataFrame, columns: dict[str, str],

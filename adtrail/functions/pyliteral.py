@@ -47,7 +47,13 @@ LITERAL_WORDS = (("None", "null"), ("True", "true"), ("False", "false"))
 QUOTED = re.compile(r"""('[^']*'|"[^"]*")""")
 
 
+# JSON's own spellings, which are no Python literals.
+JSON_WORDS = re.compile(r"\b(?:null|true|false)\b")
+
+
 def _json_words(structure: str) -> str:
+    if JSON_WORDS.search(structure):
+        raise ValueError("not a literal")
     for word, json_word in LITERAL_WORDS:
         structure = structure.replace(word, json_word)
     return structure
@@ -62,6 +68,14 @@ def _quick_literal(text: str) -> str | None:
     when the text needs the general reader."""
     if "\\" in text:
         return None
+    try:
+        return _requoted_literal(text)
+    except ValueError:
+        return None
+
+
+def _requoted_literal(text: str) -> str | None:
+    """The rewriting itself; raises ValueError if the result is no JSON."""
     if '"' not in text:
         # Every quote delimits a string: strings are the odd parts of a split.
         parts = text.split("'")
@@ -79,10 +93,7 @@ def _quick_literal(text: str) -> str | None:
             else:
                 parts[i] = _json_words(part)
         candidate = "".join(parts)
-    try:
-        json.loads(candidate, parse_constant=_reject_constant)
-    except ValueError:
-        return None
+    json.loads(candidate, parse_constant=_reject_constant)
     return candidate
 
 

@@ -72,8 +72,15 @@ def flag(condition: Column, yes=1, no=0) -> Column:
     return F.when(condition, F.lit(yes)).otherwise(F.lit(no))
 
 
-def parse_event_time(col: Column, fmt: str | None = None) -> Column:
-    """Event time as timestamp_ntz from a timestamp or text."""
-    if fmt:
-        return F.to_timestamp_ntz(col, F.lit(fmt))
-    return col.cast("timestamp_ntz")
+def parse_event_time(col: Column, numeric: bool = False) -> Column:
+    """Event time as timestamp_ntz from a timestamp, text or (``numeric``) nanoseconds since 1970 in UTC.
+
+    What cannot be read becomes NULL; the caller tells that apart from a NULL input.
+    """
+    if numeric:
+        micros = F.floor(col.cast("decimal(28,0)") / 1000).cast("bigint")  # doubles would round
+        days = F.floor(micros / 86_400_000_000)
+        seconds = (micros - days * 86_400_000_000) / 1_000_000
+        return (F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+                + F.make_dt_interval(days.cast("int"), F.lit(0), F.lit(0), seconds.cast("decimal(18,6)")))
+    return col.try_cast("timestamp_ntz")

@@ -21,7 +21,8 @@ def hourly_event_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_view_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.page_view_funnel(Run(spark, tables_dir).bronze())
+    run = Run(spark, tables_dir)
+    return analytics.page_view_funnel(run.bronze(), run.product_impressions())
 
 
 def empty_array_events(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adtrail.functions.documents import READER_VERSION
 from adtrail.plans.bronze import bronze_events, file_verdicts, raw_from_landing
 from adtrail.plans.silver import (campaign_windows, mount_rows, product_clicks, product_impressions,
                                   tag_loads, typed_campaigns, typed_products)
@@ -69,10 +70,10 @@ class Run:
         document, so it is computed once per version of the input)."""
         def build() -> DataFrame:
             version = table_version(self.spark, self.inputs.tables_dir, LANDING_EVENTS)
-            path = f"{shared_dir(self.spark)}/adtrail/file_verdicts/{version}"
+            path = f"{shared_dir(self.spark)}/adtrail/file_verdicts/v{READER_VERSION}-{version}"
             if path_exists(self.spark, f"{path}/_SUCCESS"):
                 return self.spark.read.parquet(path)
-            return materialize_once(file_verdicts(self.inputs.landing_events).coalesce(1), path)
+            return materialize_once(file_verdicts(self.inputs.landing_events), path)
         return self._get("file_verdicts", build)
 
     def raw(self) -> DataFrame:

@@ -9,7 +9,7 @@ Left and anti joins keep rows whose key has a NULL part although such rows
 can never match.  Hashed as they are, all of them would land in one shuffle
 partition, and a missing key can be the most common key of all.  Their join
 key is therefore replaced by one that matches nothing and is spread by a
-hash of the row (``probe_key``), while the other side uses ``lookup_key``.
+hash (``probe_key``), while the other side uses ``lookup_key``.
 """
 
 from __future__ import annotations
@@ -23,14 +23,19 @@ from adtrail.functions.scalar import minus_hours
 from adtrail.operators.aggregates import latest_timestamp
 
 
+# Short columns whose hash spreads rows with a missing key; others would have to be read and parsed for it.
+SPREAD_COLUMNS = ("event_created_at", "event_id", "mount_index", "impression_surrogate_key")
+
+
 def probe_key(df: DataFrame, cols: Sequence[str]) -> Column:
     """Join key of the preserved side: the key columns when none is NULL;
-    otherwise a key no ``lookup_key`` equals, spread by a hash of the row."""
+    otherwise a key no ``lookup_key`` equals, spread by a hash of short columns."""
+    spread = [c for c in SPREAD_COLUMNS if c in df.columns] or list(cols)
     missing = F.lit(False)
     for c in cols:
         missing = missing | df[c].isNull()
     return F.struct(missing.alias("missing"),
-                    F.when(missing, F.xxhash64(*[df[c] for c in df.columns])).alias("spread"),
+                    F.when(missing, F.xxhash64(*[df[c] for c in spread])).alias("spread"),
                     *[F.when(~missing, df[c]).alias(f"k{i}") for i, c in enumerate(cols)])
 
 

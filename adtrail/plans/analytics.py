@@ -45,13 +45,13 @@ def _array_size(doc: F.Column, key: str) -> F.Column:
     return F.size(json_fields(doc, f"`{key}` array<string>")[key])
 
 
-def page_view_funnel(bronze: DataFrame) -> DataFrame:
+def page_view_funnel(bronze: DataFrame, impressions: DataFrame) -> DataFrame:
     """Per domain: distinct page views of known events, and those with a tag
     load, a mount row, an impression row and a click row.
 
-    One pass over bronze: a page view's stages are flags aggregated per
-    (domain, page view), then summed per domain.  A mount or impression
-    event yields rows only when its array has elements.
+    A page view's stages are flags aggregated per (domain, page view), then
+    summed per domain.  A mount event yields rows only when its array has
+    elements; ``impressions`` is the deduplicated impression table.
     """
     ev = known_events(bronze).where(F.col("page_view_id").isNotNull())
     name = F.col("event_name")
@@ -60,9 +60,11 @@ def page_view_funnel(bronze: DataFrame) -> DataFrame:
         "domain", "page_view_id",
         (name == TAG_LOADED).alias("t"),
         ((name == MOUNTS) & (F.coalesce(_array_size(doc, "mounts"), F.lit(0)) > 0)).alias("m"),
-        ((name == PRODUCT_IMPRESSIONS) & (F.coalesce(_array_size(doc, "products"), F.lit(0)) > 0)).alias("s"),
+        F.lit(False).alias("s"),
         (name == PRODUCT_CLICK).alias("c"))
-    per_view = staged.groupBy("domain", "page_view_id").agg(
+    shown = impressions.where(F.col("page_view_id").isNotNull()).select(
+        "domain", "page_view_id", *[F.lit(k == "s").alias(k) for k in "tmsc"])
+    per_view = staged.union(shown).groupBy("domain", "page_view_id").agg(
         *[F.max(F.col(k).cast("int")).alias(k) for k in "tmsc"])
     return per_view.groupBy("domain").agg(
         F.count(F.lit(1)).alias("page_views"),

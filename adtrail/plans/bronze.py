@@ -3,12 +3,9 @@ event table with its envelope pulled out of the context document.
 
 A landing file loads whole or not at all: one document in it that is neither
 JSON nor a Python literal rejects the file.  The verdict needs every row of a
-file, so it is an aggregate keyed by file name (tiny: one row per file, with a
-map-side partial) and the rows of rejected files are then filtered out by
-name.  The set of rejected names is bounded by the number of files; it is
-fetched with an explicit row bound and applied as a literal ``NOT IN`` filter
-that runs before any document is parsed.  Beyond the bound it falls back to an
-anti join.
+file, so it is an aggregate keyed by file name (one row per file, with a
+map-side partial); an anti join then drops the rows of rejected files before
+any of their documents is parsed.
 """
 
 from __future__ import annotations
@@ -21,9 +18,6 @@ from adtrail.functions.scalar import clean_text
 from adtrail.operators.joins import lookup_key, probe_key, unseen_rows
 from adtrail.schemas import CONTEXT_SCHEMA, ENVELOPE_KEYS
 
-# Most rejected file names applied as a literal filter; more use an anti join.
-MAX_LITERAL_REJECTS = 10_000
-
 
 def normalize_payloads(landing: DataFrame) -> DataFrame:
     """Landing rows with ``context_json``/``data_json`` and a ``parsed`` flag.
@@ -44,16 +38,12 @@ def drop_rejected_files(landing: DataFrame, file_col: str = "landing_file",
                         verdicts: DataFrame | None = None) -> DataFrame:
     """Normalised rows of accepted files only.
 
-    ``verdicts`` (see ``file_verdicts``) may come from storage; otherwise one
-    job computes them.  Rejected names are fetched with an explicit bound.
+    ``verdicts`` (see ``file_verdicts``) may come from storage; otherwise they
+    are worked out here.
     """
     if verdicts is None:
         verdicts = file_verdicts(landing, file_col)
     bad = verdicts.where(F.col("bad_rows") > 0).select(F.col("file_name").alias(file_col))
-    names = [r[0] for r in bad.limit(MAX_LITERAL_REJECTS + 1).collect()]
-    if len(names) <= MAX_LITERAL_REJECTS:
-        kept = landing.where(~F.col(file_col).isin(names)) if names else landing
-        return normalize_payloads(kept)
     return normalize_payloads(landing.join(bad, file_col, "left_anti"))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, MapType, NumericType, StructType
 
 from adtrail.functions.scalar import parse_event_time
 from adtrail.schemas import JSON_COLUMNS, RAW_EVENT_COLUMNS, TIMESTAMP_COLUMNS
@@ -64,23 +64,45 @@ def read_landing_rows(spark: SparkSession, paths: list[str]) -> DataFrame:
     return df.select("*", decoded_file_name(F.col("_metadata.file_name")).alias("source_file_name"))
 
 
+def without_nan(col: Column, kind: DataType) -> Column:
+    """A nested value with every NaN in it replaced by null, as JSON has none."""
+    if isinstance(kind, (DoubleType, FloatType)):
+        return F.when(~F.isnan(col), col)
+    if isinstance(kind, ArrayType):
+        return F.transform(col, lambda item: without_nan(item, kind.elementType))
+    if isinstance(kind, MapType):
+        return F.transform_values(col, lambda _, value: without_nan(value, kind.valueType))
+    if isinstance(kind, StructType):
+        return F.when(col.isNotNull(), F.struct(*(without_nan(col[f.name], f.dataType).alias(f.name) for f in kind.fields)))
+    return col
+
+
+class UnknownColumns(ValueError):
+    """Landing rows have columns that the raw event table does not have."""
+
+
 def conform_raw_schema(df: DataFrame, ingested_at) -> DataFrame:
     """Type the columns of landing rows by name and align them to the raw
     event table: documents and other columns as text, event times as
-    timestamps, ``ingested_at`` constant per load.  Columns the raw table
-    does not have are dropped."""
-    cols = []
+    timestamps, ``ingested_at`` constant per load.  ``time_read`` is false where
+    a non-null event time cannot be read."""
+    unknown = sorted(set(df.columns) - set(RAW_EVENT_COLUMNS))
+    if unknown:
+        raise UnknownColumns(f"unknown columns: {', '.join(unknown)}")
+    cols, read = [], F.lit(True)
     for name in RAW_EVENT_COLUMNS:
+        kind = df.schema[name].dataType if name in df.columns else None
         if name == "ingested_at":
             cols.append(ntz_literal(ingested_at).alias(name))
-        elif name not in df.columns:
-            dtype = "timestamp_ntz" if name in TIMESTAMP_COLUMNS else "string"
-            cols.append(F.lit(None).cast(dtype).alias(name))
+        elif kind is None:
+            cols.append(F.lit(None).cast("timestamp_ntz" if name in TIMESTAMP_COLUMNS else "string").alias(name))
         elif name in TIMESTAMP_COLUMNS:
-            cols.append(parse_event_time(F.col(name)).alias(name))
-        elif name in JSON_COLUMNS and isinstance(df.schema[name].dataType, (StructType, MapType, ArrayType)):
+            time = parse_event_time(F.col(name), isinstance(kind, NumericType))
+            read = read & (F.col(name).isNull() | time.isNotNull())
+            cols.append(time.alias(name))
+        elif name in JSON_COLUMNS and isinstance(kind, (StructType, MapType, ArrayType)):
             # A nested payload becomes JSON text with its null members kept.
-            cols.append(F.to_json(F.col(name), {"ignoreNullFields": "false"}).alias(name))
+            cols.append(F.to_json(without_nan(F.col(name), kind), {"ignoreNullFields": "false"}).alias(name))
         else:
             cols.append(F.col(name).cast("string").alias(name))
-    return df.select(*cols)
+    return df.select(*cols, read.alias("time_read"))

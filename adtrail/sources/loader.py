@@ -13,11 +13,15 @@ and rejected files are recorded and left in place to be retried.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.functions.documents import normalize_documents
@@ -66,34 +70,56 @@ def file_verdicts(rows: DataFrame) -> DataFrame:
 
 
 def normalized_rows(spark: SparkSession, paths: list[str], ingested_at: dt.datetime) -> DataFrame:
+    """Rows of files of one form; ``parsed`` is false where a document or event time cannot be read."""
     conformed = conform_raw_schema(read_landing_rows(spark, paths), ingested_at)
-    return normalize_documents(conformed, {"event_context": "event_context", "event_data": "event_data"})
+    rows = normalize_documents(conformed, {"event_context": "event_context", "event_data": "event_data"})
+    return rows.withColumn("parsed", F.col("parsed") & F.col("time_read")).drop("time_read")
 
 
-def judge_files(spark: SparkSession, paths: list[str], ingested_at: dt.datetime
+def judge_files(spark: SparkSession, forms: list[list[str]], ingested_at: dt.datetime
                 ) -> tuple[DataFrame, dict[str, tuple[int, int]]]:
-    """Normalised rows of the files and their per-file verdicts."""
-    rows = normalized_rows(spark, paths, ingested_at)
+    """Normalised rows of the files, given by form, and their per-file verdicts."""
+    rows = reduce(DataFrame.unionByName, (normalized_rows(spark, paths, ingested_at) for paths in forms))
     verdicts = {r["file_name"]: (r["rows"], r["bad_rows"])
                 for r in file_verdicts(rows.select(F.col("source_file_name").alias("file_name"), "parsed"))
                 .collect()}
     return rows, verdicts
 
 
-def unreadable_files(spark: SparkSession, listed: list) -> dict[str, str]:
-    """Files Spark cannot read (a corrupt footer or page), with the error.
+def inspect_files(spark: SparkSession, paths: list[str]) -> list[Row]:
+    """Each file's columns with their types, or the error that reading it gives.
 
-    Only run after a scan of the whole load failed: each file is then read in
-    full on its own (one small job per file), so the others can still load.
+    Only run after a scan of the whole load failed.  Every file is read in full,
+    all of them in one job, so damaged pages are found too.
     """
-    bad = {}
-    for r in listed:
-        try:
-            df = spark.read.parquet(r["path"])
-            df.select(F.max(F.xxhash64(*df.columns))).collect()
-        except Exception as err:  # the file's own read error is its reject reason
-            bad[r["file_name"]] = f"unreadable file: {str(err).splitlines()[0][:500]}"
-    return bad
+    def inspect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                try:
+                    file = pq.ParquetFile(pa.BufferReader(content))
+                    for _ in file.iter_batches():
+                        pass
+                    columns, error = [f"{f.name}: {f.type}" for f in file.schema_arrow], None
+                except Exception as problem:  # whatever is wrong with one file is its own reject reason
+                    columns, error = None, f"unreadable file: {problem}"
+                yield pd.DataFrame({"path": [path], "columns": [columns], "error": [error]})
+
+    files = spark.read.format("binaryFile").load(paths).select("path", "content")
+    return files.mapInPandas(inspect, "path string, columns array<string>, error string").collect()
+
+
+def files_by_form(inspected: list[Row]) -> tuple[list[list[str]], dict[str, str]]:
+    """Paths of files that can be read together, and the files that cannot be loaded with the reason."""
+    forms: dict[tuple[str, ...], list[str]] = {}
+    refused = {}
+    for file in inspected:
+        name = file["path"].rpartition("/")[2]
+        unknown = sorted({c.partition(": ")[0] for c in file["columns"] or ()} - set(RAW_EVENT_COLUMNS))
+        if file["error"] or unknown:
+            refused[name] = file["error"] or f"unknown columns: {', '.join(unknown)}"
+        else:
+            forms.setdefault(tuple(sorted(file["columns"])), []).append(file["path"])
+    return list(forms.values()), refused
 
 
 def write_raw(rows: DataFrame, tables: LoaderTables) -> None:
@@ -123,21 +149,20 @@ def load_files(spark: SparkSession, files: DataFrame, tables: LoaderTables,
     listed = files.select("path", "file_name", "modified_at").collect()
     paths = [r["path"] for r in listed]
     verdicts: dict[str, tuple[int, int]] = {}
-    unreadable: dict[str, str] = {}
+    refused: dict[str, str] = {}
     rows = None
     if paths:
         try:
-            rows, verdicts = judge_files(spark, paths, ingested_at)
-        except Exception:  # a file Spark cannot read fails the whole scan
-            unreadable = unreadable_files(spark, listed)
-            readable = [r["path"] for r in listed if r["file_name"] not in unreadable]
-            if readable:
-                rows, verdicts = judge_files(spark, readable, ingested_at)
-    rejected = sorted({n for n, (_, bad) in verdicts.items() if bad > 0} | set(unreadable))
+            rows, verdicts = judge_files(spark, [paths], ingested_at)
+        except Exception:  # a damaged file, an unknown column or files of several forms fail the common scan
+            forms, refused = files_by_form(inspect_files(spark, paths))
+            if forms:
+                rows, verdicts = judge_files(spark, forms, ingested_at)
+    rejected = {n for n, (_, bad) in verdicts.items() if bad > 0} | set(refused)
     accepted = [r["file_name"] for r in listed if r["file_name"] not in rejected]
     if rows is not None and accepted:
-        # Rejected files are few; the accepted ones may be many.
-        write_raw(rows.where(~F.col("source_file_name").isin(rejected)) if rejected else rows, tables)
+        names = spark.createDataFrame([(n,) for n in rejected], "source_file_name string")
+        write_raw(rows.join(names, "source_file_name", "left_anti") if rejected else rows, tables)
     if stop_before_ledger:
         raise LoadInterrupted(accepted)
     files_df = spark.createDataFrame([(r["file_name"], r["modified_at"]) for r in listed],
@@ -151,9 +176,9 @@ def load_files(spark: SparkSession, files: DataFrame, tables: LoaderTables,
     ledger_rows = spark.createDataFrame(
         [(n, processed_at, verdicts.get(n, (0, 0))[0]) for n in accepted], LEDGER_SCHEMA)
     rejects = spark.createDataFrame(
-        [(n, processed_at, unreadable.get(n) or f"{verdicts[n][1]} of {verdicts[n][0]} rows hold a document "
-                                                "that is neither JSON nor a Python literal")
-         for n in rejected], REJECTS_SCHEMA)
+        [(n, processed_at, refused.get(n) or f"{verdicts[n][1]} of {verdicts[n][0]} rows hold a document that is neither "
+                                             "JSON nor a Python literal, or an event time that cannot be read")
+         for n in sorted(rejected)], REJECTS_SCHEMA)
     result = LoadResult(raw_rows, ledger_rows, rejects, files_df, accepted)
     for step in steps:
         step(result)
@@ -162,7 +187,7 @@ def load_files(spark: SparkSession, files: DataFrame, tables: LoaderTables,
     if rejected:
         rejects.write.mode("append").parquet(tables.rejects)
     if tables.archive_dir and accepted:
-        archive_files(spark, [r["path"] for r in listed if r["file_name"] in set(accepted)], tables.archive_dir)
+        archive_files(spark, [r["path"] for r in listed if r["file_name"] not in rejected], tables.archive_dir)
     return result
 
 

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
-from adtrail.sources.loader import LoaderTables, ingest_landing
+from adtrail.sources.loader import LoaderTables, LoadInterrupted, ingest_landing
+from adtrail.streaming.aggregates import run_stream_aggregate
+from adtrail.streaming.landing import run_landing_stream
+from adtrail.streaming.upserts import incremental_events_step
 
 SCHEMA = pa.schema([("event_created_at", pa.timestamp("us")), ("event_name", pa.string()),
                     ("event_context", pa.string()), ("event_data", pa.string())])
@@ -41,3 +46,58 @@ def test_good_truncated_and_corrupt_files(spark, tmp_path):
     assert ledger == ["good.parquet"]
     assert sorted(p.name for p in landing.iterdir()) == ["corrupt.parquet", "cut.parquet"]
     assert [p.name for p in (tmp_path / "archive").iterdir()] == ["good.parquet"]
+
+
+def test_files_of_other_forms_load_or_are_refused_alone(spark, tmp_path):
+    # Made-up landing files: numeric times, nested payloads with NaN, an unknown column, a bad time, trailing text.
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    base = {"event_name": ["TagLoaded"], "event_context": ['{"eid": "e1"}'], "event_data": ["{}"]}
+    moment = dt.datetime(2024, 3, 1, 12, 30, 15, 250000)
+    files = {
+        "plain": base | {"event_created_at": [moment]},
+        "numbers": base | {"event_created_at": [int(moment.replace(tzinfo=dt.timezone.utc).timestamp() * 1000) * 1_000_000]},
+        "nested": base | {"event_created_at": [moment], "event_data": [{"a": float("nan"), "b": [1.5, float("nan")]}]},
+        "extra": base | {"event_created_at": [moment], "surprise": [1]},
+        "badtime": base | {"event_created_at": ["not a time"]},
+        "trailing": base | {"event_created_at": [moment], "event_data": ['{"a": 1} trailing']},
+    }
+    for name, columns in files.items():
+        pq.write_table(pa.table(columns), landing / f"{name}.parquet")
+    tables = LoaderTables(raw=str(tmp_path / "raw"), ledger=str(tmp_path / "ledger"), rejects=str(tmp_path / "rejects"))
+    rows = {r["source_file_name"]: r for r in ingest_landing(spark, str(landing), tables).raw_rows.collect()}
+    assert set(rows) == {"plain.parquet", "numbers.parquet", "nested.parquet"}
+    assert {r["event_created_at"] for r in rows.values()} == {moment}
+    assert json.loads(rows["nested.parquet"]["event_data"]) == {"a": None, "b": [1.5, None]}
+    rejects = {r["file_name"]: r["error"] for r in spark.read.parquet(tables.rejects).collect()}
+    assert set(rejects) == {"extra.parquet", "badtime.parquet", "trailing.parquet"} and "surprise" in rejects["extra.parquet"]
+
+
+def test_stream_loads_files_of_any_age_and_counts_them_once(spark, tmp_path):
+    # Made-up landing files; the second is a month older than the first.
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    tables = LoaderTables(raw=str(tmp_path / "raw"), ledger=str(tmp_path / "ledger"), rejects=str(tmp_path / "rejects"))
+    count = lambda: sum(r["tag_loads"] for r in run_stream_aggregate(
+        spark, "tag_loads_per_domain", tables.raw, tables.ledger, str(tmp_path / "counts"), str(tmp_path / "counted")).collect())
+    write(landing / "new.parquet", [('{"eid": "e1", "domain": "a"}', "{}")])
+    run_landing_stream(spark, str(landing), tables, str(tmp_path / "checkpoint"))
+    write(landing / "old.parquet", [('{"eid": "e2", "domain": "a"}', "{}")] * 2)
+    month_ago = (landing / "new.parquet").stat().st_mtime - 30 * 86400
+    os.utime(landing / "old.parquet", (month_ago, month_ago))
+    with pytest.raises(LoadInterrupted):
+        ingest_landing(spark, str(landing), tables, stop_before_ledger=True)
+    assert count() == 1
+    run_landing_stream(spark, str(landing), tables, str(tmp_path / "checkpoint"))
+    assert count() == 3 and count() == 3
+
+
+def test_new_checkpoint_adds_to_an_existing_table(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    tables = LoaderTables(raw=str(tmp_path / "raw"), ledger=str(tmp_path / "ledger"), rejects=str(tmp_path / "rejects"))
+    step = incremental_events_step(spark, str(tmp_path / "events"))
+    for name in ("e1", "e2"):
+        write(landing / f"{name}.parquet", [(f'{{"eid": "{name}"}}', "{}")])
+        run_landing_stream(spark, str(landing), tables, str(tmp_path / f"checkpoint-{name}"), steps=[step])
+    assert sorted(r["event_id"] for r in spark.read.parquet(str(tmp_path / "events")).collect()) == ["e1", "e2"]
