@@ -17,7 +17,7 @@ import json
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import batched, chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -70,7 +70,7 @@ class BytePairModel:
     def merge(self, ids: list[int]) -> list[int]:
         """Apply the merges to a sequence of tokens in place, lowest rank first, from left to right."""
         rank, merged, last = self.rank.get, self.merged, len(self.merged)
-        ranks = [rank(pair, last) for pair in zip(ids, ids[1:])]
+        ranks = list(map(rank, zip(ids, ids[1:]), repeat(last)))
         while ranks and (best := min(ranks)) != last:
             at = ranks.index(best)
             ids[at] = merged[best]
@@ -97,12 +97,15 @@ class BytePairModel:
 
     def encode(self, text: str) -> Iterator[int]:
         """Tokens of a text.  Special tokens written out in it become their own ids."""
+        return chain.from_iterable(self._stretches(text))
+
+    def _stretches(self, text: str) -> Iterator[Iterable[int]]:
         start = 0
         for found in self.special_pattern.finditer(text) if self.special_pattern else ():
-            yield from self._encode_plain(text[start:found.start()])
-            yield self.special[found.group()]
+            yield self._encode_plain(text[start:found.start()])
+            yield [self.special[found.group()]]
             start = found.end()
-        yield from self._encode_plain(text[start:] if start else text)
+        yield self._encode_plain(text[start:])
 
     def _encode_plain(self, text: str) -> Iterator[int]:
         words = chain.from_iterable(WORDS.findall(s.group()) for s in STRETCHES.finditer(text))
@@ -111,13 +114,9 @@ class BytePairModel:
     def decode(self, ids: Iterable[int], block: int = 65536) -> Iterator[str]:
         """Text of a token sequence, piece by piece; bytes that form no character become U+FFFD."""
         characters = codecs.getincrementaldecoder("utf-8")("replace")
-        held: list[bytes] = []
-        for token in map(self.bytes_of.__getitem__, ids):
-            held.append(token)
-            if len(held) == block:
-                yield characters.decode(b"".join(held))
-                held.clear()
-        yield characters.decode(b"".join(held), final=True)
+        for part in batched(ids, block):
+            yield characters.decode(b"".join(map(self.bytes_of.__getitem__, part)))
+        yield characters.decode(b"", final=True)
 
 
 class _Words(dict[str, Iterable[int]]):
