@@ -15,9 +15,10 @@ from __future__ import annotations
 import codecs
 import json
 import os
-from collections.abc import Iterable, Iterator
+import struct
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import batched, chain, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,8 @@ from pyspark.sql import functions as F
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # Stretches of text that end before white space or with the text: no word reaches across their ends.
 STRETCHES = regex.compile(r"(?s).{0,65536}\S+|\s+\S*")
-#: Remembered words with their tokens; the memory is emptied when it is full.
-REMEMBERED_WORDS = 400_000
+#: Remembered words with their tokens, about 150 bytes each; the memory is emptied when it is full.
+REMEMBERED_WORDS = 1_000_000
 #: Longest word, in characters, that is remembered.
 REMEMBERED_LENGTH = 64
 
@@ -51,6 +52,7 @@ class BytePairModel:
         self.rank = {(ids[a], ids[b]): r for r, (a, b) in enumerate(merges)}
         self.merged = [ids[a + b] for a, b in merges]
         self.bytes_of = {i: t for t, i in ids.items()} | {i: t.encode() for t, i in special.items()}
+        self.pieces = pa.array(map(self.bytes_of.get, range(max(self.bytes_of) + 1)), pa.binary())
         self.special = special
         self.special_pattern = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True)))) if special else None
         self.lookahead = sufficient_lookahead(merges)
@@ -95,43 +97,45 @@ class BytePairModel:
                 start += len(self.bytes_of[token])
                 yield token
 
-    def encode(self, text: str) -> Iterator[int]:
-        """Tokens of a text.  Special tokens written out in it become their own ids."""
-        return chain.from_iterable(self._stretches(text))
-
-    def _stretches(self, text: str) -> Iterator[Iterable[int]]:
+    def encode(self, text: str) -> Iterator[np.ndarray]:
+        """Tokens of a text, block by block.  Special tokens written out in it become their own ids."""
         start = 0
         for found in self.special_pattern.finditer(text) if self.special_pattern else ():
-            yield self._encode_plain(text[start:found.start()])
-            yield [self.special[found.group()]]
+            yield from self._encode_plain(text[start:found.start()])
+            yield np.array([self.special[found.group()]], np.int32)
             start = found.end()
-        yield self._encode_plain(text[start:])
+        yield from self._encode_plain(text[start:])
 
-    def _encode_plain(self, text: str) -> Iterator[int]:
-        words = chain.from_iterable(WORDS.findall(s.group()) for s in STRETCHES.finditer(text))
-        return chain.from_iterable(map(self.words.__getitem__, words))
+    def _encode_plain(self, text: str) -> Iterator[np.ndarray]:
+        for stretch in STRETCHES.finditer(text):
+            yield np.frombuffer(b"".join(map(self.words.__getitem__, WORDS.findall(stretch.group()))), np.int32)
 
-    def decode(self, ids: Iterable[int], block: int = 65536) -> Iterator[str]:
+    def decode(self, ids: np.ndarray, block: int = 65536) -> Iterator[str]:
         """Text of a token sequence, piece by piece; bytes that form no character become U+FFFD."""
         characters = codecs.getincrementaldecoder("utf-8")("replace")
-        for part in batched(ids, block):
-            yield characters.decode(b"".join(map(self.bytes_of.__getitem__, part)))
+        for start in range(0, len(ids), block):
+            pieces = self.pieces.take(pa.array(ids[start:start + block]))
+            if pieces.null_count:
+                raise ValueError("a token id is not in the vocabulary")
+            _, ends, joined = pieces.buffers()
+            yield characters.decode(joined[:np.frombuffer(ends, np.int32)[len(pieces)]] if joined else b"")
         yield characters.decode(b"", final=True)
 
 
-class _Words(dict[str, Iterable[int]]):
-    """Tokens by word; short words are remembered, long ones are encoded each time."""
+class _Words(dict[str, bytes]):
+    """Tokens by word, as the bytes of an int32 array; short words are remembered, long ones are encoded each time."""
 
     def __init__(self, model: BytePairModel):
         self.model = model
 
-    def __missing__(self, word: str) -> Iterable[int]:
+    def __missing__(self, word: str) -> bytes:
         raw = word.encode("utf-8")
         if len(word) > REMEMBERED_LENGTH:
-            return self.model.encode_word(raw)
+            return np.fromiter(self.model.encode_word(raw), np.int32).tobytes()
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        self[word] = tokens = tuple(self.model.merge(list(map(self.model.byte_ids.__getitem__, raw))))
+        ids = self.model.merge(list(map(self.model.byte_ids.__getitem__, raw)))
+        self[word] = tokens = struct.pack(f"{len(ids)}i", *ids)
         return tokens
 
 
@@ -173,7 +177,7 @@ def encode(text: Column, tokenizer_file: str) -> Column:
     @F.arrow_udf("array<int>")
     def tokens(texts: pa.Array) -> pa.Array:
         model = load_model(tokenizer_file)
-        rows = [np.fromiter(model.encode(t.as_py() or ""), np.int32) for t in texts]
+        rows = [np.concatenate([np.empty(0, np.int32), *model.encode(t.as_py() or "")]) for t in texts]
         ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
         return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *rows]))
     return tokens(text)
@@ -184,6 +188,6 @@ def decode(ids: Column, tokenizer_file: str) -> Column:
     @F.arrow_udf("string")
     def text(rows: pa.Array) -> pa.Array:
         model = load_model(tokenizer_file)
-        return pa.array([None if not r.is_valid else "".join(model.decode(r.values.to_numpy(zero_copy_only=False).tolist()))
+        return pa.array([None if not r.is_valid else "".join(model.decode(r.values.to_numpy(zero_copy_only=False)))
                          for r in rows], pa.string())
     return text(ids)
