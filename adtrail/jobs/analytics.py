@@ -25,6 +25,11 @@ def page_view_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.page_view_funnel(run.bronze(), run.product_impressions())
 
 
+def page_view_funnel_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = Run(spark, tables_dir)
+    return analytics.page_view_funnel_per_day(run.bronze(), run.product_impressions())
+
+
 def empty_array_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.empty_array_events(Run(spark, tables_dir).bronze())
 
@@ -79,6 +84,12 @@ def ledger_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.ledger_reconciliation(run.inputs.ingest_ledger, run.inputs.landing_events)
 
 
+def ingest_duplicate_content(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inputs = Run(spark, tables_dir).inputs
+    return monitoring.changed_files(inputs.ingest_ledger, inputs.landing_files, inputs.landing_events,
+                                    inputs.loaded_file_hashes)
+
+
 def late_events_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = Run(spark, tables_dir)
     return monitoring.late_events_per_file(run.inputs.landing_events, run.inputs.landing_files)

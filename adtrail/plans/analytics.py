@@ -45,28 +45,28 @@ def _array_size(doc: F.Column, key: str) -> F.Column:
     return F.size(json_fields(doc, f"`{key}` array<string>")[key])
 
 
-def page_view_funnel(bronze: DataFrame, impressions: DataFrame) -> DataFrame:
-    """Per domain: distinct page views of known events, and those with a tag
-    load, a mount row, an impression row and a click row.
+def page_view_funnel(bronze: DataFrame, impressions: DataFrame, keys: tuple[str, ...] = ("domain",)) -> DataFrame:
+    """Per domain (or other ``keys``): distinct page views of known events, and
+    those with a tag load, a mount row, an impression row and a click row.
 
-    A page view's stages are flags aggregated per (domain, page view), then
-    summed per domain.  A mount event yields rows only when its array has
+    A page view's stages are flags aggregated per (keys, page view), then
+    summed per key.  A mount event yields rows only when its array has
     elements; ``impressions`` is the deduplicated impression table.
     """
     ev = known_events(bronze).where(F.col("page_view_id").isNotNull())
     name = F.col("event_name")
     doc = F.col("event_data_json")
     staged = ev.select(
-        "domain", "page_view_id",
+        *keys, "page_view_id",
         (name == TAG_LOADED).alias("t"),
         ((name == MOUNTS) & (F.coalesce(_array_size(doc, "mounts"), F.lit(0)) > 0)).alias("m"),
         F.lit(False).alias("s"),
         (name == PRODUCT_CLICK).alias("c"))
     shown = impressions.where(F.col("page_view_id").isNotNull()).select(
-        "domain", "page_view_id", *[F.lit(k == "s").alias(k) for k in "tmsc"])
-    per_view = staged.union(shown).groupBy("domain", "page_view_id").agg(
+        *keys, "page_view_id", *[F.lit(k == "s").alias(k) for k in "tmsc"])
+    per_view = staged.union(shown).groupBy(*keys, "page_view_id").agg(
         *[F.max(F.col(k).cast("int")).alias(k) for k in "tmsc"])
-    return per_view.groupBy("domain").agg(
+    return per_view.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("page_views"),
         F.sum("t").cast("bigint").alias("tagged"),
         F.sum("m").cast("bigint").alias("mounted"),
@@ -74,6 +74,16 @@ def page_view_funnel(bronze: DataFrame, impressions: DataFrame) -> DataFrame:
         F.sum("c").cast("bigint").alias("clicked"))
 
 
+def page_view_funnel_per_day(bronze: DataFrame, impressions: DataFrame) -> DataFrame:
+    """The page-view funnel per (domain, day of the event) with mount and click
+    percentages; rows without a time are left out."""
+    dated = [rows.where(F.col("event_created_at").isNotNull()).withColumn("day", F.to_date("event_created_at"))
+             for rows in (bronze, impressions)]
+    return page_view_funnel(*dated, keys=("domain", "day")).withColumns({
+        "mount_percent": percent(F.col("mounted"), F.col("tagged")),
+        "click_percent": percent(F.col("clicked"), F.col("shown"))})
+
+
 def empty_array_events(bronze: DataFrame) -> DataFrame:
     """Per domain: Mounts and ProductImpressions events whose array is empty,
     absent, null or not an array (they vanish from the flattened tables)."""

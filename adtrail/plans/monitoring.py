@@ -32,6 +32,38 @@ def ledger_reconciliation(ledger: DataFrame, landing: DataFrame) -> DataFrame:
                     (landing_rows - ledger_rows).alias("difference")))
 
 
+def content_hashes(landing: DataFrame) -> DataFrame:
+    """Rows and content hash of each landing file.
+
+    A row's hash is the number written by the first 15 hex digits of the MD5 of
+    its fields; a file's hash is their sum, so the order of rows is irrelevant
+    and each task adds up its own part of a file before the shuffle.
+    """
+    time = F.col("event_created_at").cast("timestamp_ntz").cast("string")  # leaves out trailing zeros
+    fields = [F.concat(F.substring(time, 1, 19), F.lit("."), F.rpad(F.substring(time, 21, 6), 6, "0")),
+              *map(F.col, ("event_name", "event_context", "event_data", "sdk_version"))]
+    text = F.concat_ws("\t", *(F.coalesce(f, F.lit("\\N")) for f in fields))
+    number = F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("decimal(20,0)")
+    return landing.groupBy(F.col("landing_file").alias("file_name")).agg(
+        F.count(F.lit(1)).alias("current_rows"), F.sum(number).cast("string").alias("current_hash"))
+
+
+def changed_files(ledger: DataFrame, listing: DataFrame, landing: DataFrame, hashes: DataFrame) -> DataFrame:
+    """Loaded files still in the landing directory whose rows are no longer
+    those that were loaded, by count or by content hash.
+
+    ``content_changed`` is NULL for files without a stored hash.  Equal hashes
+    with unequal counts mean that a file was loaded short.
+    """
+    judged = (ledger.join(listing.select("file_name"), "file_name", "left_semi")
+              .join(content_hashes(landing), "file_name", "left").join(hashes, "file_name", "left"))
+    return judged.select(
+        "file_name", F.col("row_count").cast("bigint").alias("loaded_rows"),
+        F.coalesce("current_rows", F.lit(0)).cast("bigint").alias("current_rows"),
+        (F.coalesce("current_hash", F.lit("0")) != F.col("content_hash")).alias("content_changed"),
+    ).where("loaded_rows <> current_rows or content_changed")
+
+
 def late_events_per_file(landing: DataFrame, listing: DataFrame, late_hours: int = 24) -> DataFrame:
     """Per landing file with rows: rows, late rows (more than ``late_hours``
     before the file arrived), undated rows, the oldest event and the maximum

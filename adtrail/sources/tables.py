@@ -16,6 +16,7 @@ LANDING_FILES = "landing_files"        # listing of the landing directory
 INGEST_LEDGER = "ingest_ledger"        # files loaded by earlier runs
 PRODUCT_CATALOG = "product_catalog"    # product dimension as delivered
 CAMPAIGN_VERSIONS = "campaign_versions"  # campaign dimension with versions
+LOADED_FILE_HASHES = "loaded_file_hashes"  # content hash of each file as it was loaded
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -45,7 +46,7 @@ def table_version(spark: SparkSession, tables_dir: str, name: str) -> str:
 
 
 class Inputs:
-    """The five inputs of the warehouse in one folder."""
+    """The inputs of the warehouse in one folder."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
@@ -70,3 +71,7 @@ class Inputs:
     @property
     def campaign_versions(self) -> DataFrame:
         return read_table(self.spark, self.tables_dir, CAMPAIGN_VERSIONS)
+
+    @property
+    def loaded_file_hashes(self) -> DataFrame:
+        return read_table(self.spark, self.tables_dir, LOADED_FILE_HASHES)
