@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from adtrail.jobs import models, warehouse
+from adtrail.jobs import warehouse
+from adtrail.plans import silver
 
 
 def test_build_stores_every_relation_and_names_the_views(spark, data_dir):
@@ -22,8 +23,9 @@ def test_relations_below_a_failed_one_are_skipped(spark, data_dir):
         assert (found[relation.name]["row_count"] is None) == below
 
 
-def test_shape_warnings_agree_with_the_profile(spark, data_dir):
-    tables = str(data_dir / "odd")
-    warned = {r["event_name"] for r in models.payload_shape_warnings(spark, tables).collect()}
-    profiled = {r["event_name"] for r in models.payload_profile(spark, tables).collect()}
-    assert warned <= profiled
+def test_shape_warnings_name_the_field_and_the_rule(spark):
+    # Payloads made up for the test: a tag load must carry no fields, and a mount event needs its array.
+    bronze = spark.createDataFrame([("TagLoaded", '{"image_id": "i"}'), ("TagLoaded", "{}"), ("Mounts", '{"mounts": null}'),
+                                    ("Other", '{"image_id": "i"}')], "event_name string, event_data_json string")
+    found = {tuple(r) for r in silver.shape_violations(silver.payload_counts(bronze)).collect()}
+    assert found == {("TagLoaded", "image_id", "forbidden", 1), ("Mounts", "mounts", "required", 0)}
