@@ -10,16 +10,20 @@ from adtrail.functions.documents import READER_VERSION
 from adtrail.plans.bronze import bronze_events, file_verdicts, raw_from_landing
 from adtrail.plans.silver import (campaign_windows, mount_rows, product_clicks, product_impressions,
                                   tag_loads, typed_campaigns, typed_products)
-from adtrail.session import new_run_dir, shared_dir
+from adtrail.session import new_run_dir, warehouse_dir
 from adtrail.sources.sinks import materialize_once, materialize_table
-from adtrail.sources.tables import LANDING_EVENTS, Inputs, path_exists, table_version
+from adtrail.sources.tables import LANDING_EVENTS, PRODUCT_CATALOG, Inputs, tables_version
+
+#: Raise it when the stored layers are computed or written in another way, so that older copies are not read.
+LAYER_VERSION = 1
 
 
 class Run:
     """One run of a warehouse job over a folder of input tables.
 
-    Layers are built lazily and memoised, so a job that needs bronze twice
-    plans it once.  ``publish`` writes a relation as Parquet under the run's
+    Layers are built lazily and memoised.  The bronze events and the
+    impressions, which most jobs read, are stored once for each version of the
+    inputs; the others are planned on top of them.  ``publish`` writes a relation as Parquet under the run's
     folder in the shared checkpoint location and returns the stored table.
     """
 
@@ -54,33 +58,28 @@ class Run:
         writer.parquet(self.path(name))
         return self.spark.read.parquet(self.path(name)).select(*df.columns)
 
-    def stored(self, name: str) -> DataFrame:
-        """A layer written once to the run's folder and read back, for plans
-        that read it more than once (the stored copy is not recomputed)."""
-        key = f"stored:{name}"
-        if key not in self._memo:
-            self._memo[key] = self.publish(name, getattr(self, name)())
-        return self._memo[key]
-
     # --- layers -------------------------------------------------------------
+    def _stored_once(self, name: str, build: Callable[[], DataFrame], *tables: str) -> DataFrame:
+        """A layer kept in the warehouse folder for all jobs to read.
+
+        It is stored under a fingerprint of the input tables it comes from, so
+        new input gives a new copy and a job never reads an outdated one.
+        """
+        def stored() -> DataFrame:
+            version = tables_version(self.spark, self.inputs.tables_dir, *tables)
+            path = f"{warehouse_dir(self.spark)}/{name}/v{LAYER_VERSION}.{READER_VERSION}-{version}"
+            return materialize_once(self.spark, build, path)
+        return self._get(name, stored)
+
     def file_verdicts(self) -> DataFrame:
-        """Per-file document verdicts of landing_events, stored in the shared
-        folder under a fingerprint of the table's files and reused by later
-        runs over the same files (the verdict needs a full pass over every
-        document, so it is computed once per version of the input)."""
-        def build() -> DataFrame:
-            version = table_version(self.spark, self.inputs.tables_dir, LANDING_EVENTS)
-            path = f"{shared_dir(self.spark)}/adtrail/file_verdicts/v{READER_VERSION}-{version}"
-            if path_exists(self.spark, f"{path}/_SUCCESS"):
-                return self.spark.read.parquet(path)
-            return materialize_once(file_verdicts(self.inputs.landing_events), path)
-        return self._get("file_verdicts", build)
-
-    def raw(self) -> DataFrame:
-        return self._get("raw", lambda: raw_from_landing(self.inputs.landing_events, self.file_verdicts()))
+        """Which landing files hold unreadable documents, one row per file."""
+        return self._stored_once("file_verdicts", lambda: file_verdicts(self.inputs.landing_events), LANDING_EVENTS)
 
     def bronze(self) -> DataFrame:
-        return self._get("bronze", lambda: bronze_events(self.raw()))
+        """The bronze event table; documents are read only when it is built."""
+        return self._stored_once(
+            "events", lambda: bronze_events(raw_from_landing(self.inputs.landing_events, self.file_verdicts())),
+            LANDING_EVENTS)
 
     def tag_loads(self) -> DataFrame:
         return self._get("tag_loads", lambda: tag_loads(self.bronze()))
@@ -93,8 +92,10 @@ class Run:
                          lambda: product_clicks(self.bronze(), self.inputs.product_catalog))
 
     def product_impressions(self) -> DataFrame:
-        return self._get("product_impressions",
-                         lambda: product_impressions(self.bronze(), self.inputs.product_catalog))
+        """The impression table, deduplicated and flagged once for all its readers."""
+        return self._stored_once("product_impressions",
+                                 lambda: product_impressions(self.bronze(), self.inputs.product_catalog),
+                                 LANDING_EVENTS, PRODUCT_CATALOG)
 
     def typed_products(self) -> DataFrame:
         return self._get("typed_products", lambda: typed_products(self.inputs.product_catalog))

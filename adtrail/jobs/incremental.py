@@ -28,7 +28,7 @@ def load_events_incremental(spark: SparkSession, tables_dir: str, full_refresh:
     table lacks; returns the appended rows.  ``full_refresh`` rebuilds the
     table from every accepted file instead."""
     run = Run(spark, tables_dir)
-    bronze = run.stored("bronze")
+    bronze = run.bronze()
     path = run.path("events")
     if full_refresh:
         return load_incremental(spark, bronze, path, "full", full_refresh=True)
@@ -41,7 +41,7 @@ def load_mounts_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append mount rows of new files whose (event_id, mount_index) pair is
     not stored yet; returns the appended rows."""
     run = Run(spark, tables_dir)
-    mounts = mount_rows(run.stored("bronze"))
+    mounts = mount_rows(run.bronze())
     loaded, batch = _split_by_ledger(run, mounts)
     path = run.path("mount_rows")
     load_incremental(spark, loaded, path, "earlier", exists=False)

@@ -24,9 +24,9 @@ def normalize_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def events_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild the bronze event table in full, replacing earlier content."""
-    run = Run(spark, tables_dir)
-    return run.publish("events", run.bronze())
+    """The bronze event table, built in full from the landing rows as they are
+    now.  All other jobs read this stored copy until the landing rows change."""
+    return Run(spark, tables_dir).bronze()
 
 
 # --- dimensions --------------------------------------------------------------
@@ -61,8 +61,7 @@ def product_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_impressions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = Run(spark, tables_dir)
-    return run.publish("product_impressions", run.product_impressions())
+    return Run(spark, tables_dir).product_impressions()
 
 
 def unmatched_impressions(spark: SparkSession, tables_dir: str) -> DataFrame:

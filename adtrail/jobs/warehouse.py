@@ -18,6 +18,7 @@ class Relation:
     name: str
     reads: tuple[str, ...]
     build: Callable[[dict[str, DataFrame], Run], DataFrame]
+    stored: bool = False  # what ``build`` returns is a stored table already
 
 
 def _campaign_rows(current: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def _campaign_rows(current: DataFrame) -> DataFrame:
 
 # Every relation, its inputs among the others, and how it is computed from them.
 RELATIONS = (
-    Relation("events_full_refresh", (), lambda r, run: run.bronze()),
+    Relation("events_full_refresh", (), lambda r, run: run.bronze(), stored=True),
     Relation("typed_products", (), lambda r, run: run.typed_products()),
     Relation("typed_campaigns", (), lambda r, run: run.typed_campaigns()),
     Relation("current_campaigns", ("typed_campaigns",),
@@ -37,7 +38,7 @@ RELATIONS = (
     Relation("product_clicks", ("events_full_refresh", "typed_products"),
              lambda r, run: silver.product_clicks(r["events_full_refresh"], run.inputs.product_catalog)),
     Relation("product_impressions", ("events_full_refresh", "typed_products"),
-             lambda r, run: silver.product_impressions(r["events_full_refresh"], run.inputs.product_catalog)),
+             lambda r, run: run.product_impressions(), stored=True),
     Relation("payload_profile", ("events_full_refresh",),
              lambda r, run: silver.payload_profile(r["events_full_refresh"])),
     Relation("top_articles_per_domain", ("tag_loads",),
@@ -75,7 +76,9 @@ def build_all(run: Run, gate_on_tests: bool = False) -> tuple[dict[str, DataFram
             log.append({"relation": rel.name, "status": "skipped", "row_count": None,
                         "errors": 0, "warnings": 0})
             continue
-        df = run.publish(rel.name, rel.build(stored, run))
+        df = rel.build(stored, run)
+        if not rel.stored:
+            df = run.publish(rel.name, df)
         stored[rel.name] = df
         for view, source in VIEWS.items():
             if source == rel.name:
@@ -116,16 +119,16 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     as a table.  Each tested relation is stored once first, so tests that
     share a relation read the stored copy instead of re-parsing documents."""
     run = Run(spark, tables_dir)
-    bronze = run.stored("bronze")
+    bronze = run.bronze()
     catalog = run.inputs.product_catalog
     relations = {
         "events_full_refresh": bronze,
-        "payload_profile": silver.payload_profile(bronze),
+        "payload_profile": run.publish("payload_profile", silver.payload_profile(bronze)),
         "typed_products": run.typed_products(),
         "current_campaigns": silver.current_campaigns(run.typed_campaigns()),
         "tag_loads": run.publish("tag_loads", silver.tag_loads(bronze)),
         "mount_rows": run.publish("mount_rows", silver.mount_rows(bronze)),
         "product_clicks": run.publish("product_clicks", silver.product_clicks(bronze, catalog)),
-        "product_impressions": run.publish("product_impressions", silver.product_impressions(bronze, catalog)),
+        "product_impressions": run.product_impressions(),
     }
     return run.publish("quality_report", quality.run_tests(relations).coalesce(1))

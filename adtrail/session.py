@@ -12,6 +12,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+#: Names the folder of the lasting warehouse; all executors must share it.
+WAREHOUSE_SETTING = "spark.adtrail.warehouse.dir"
+
 # Settings the library relies on: UTC session clock for timestamp arithmetic,
 # ANSI casts so malformed numbers fail the job, adaptive execution to coalesce
 # small shuffles and split skewed join partitions at run time.
@@ -69,6 +72,13 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def warehouse_dir(spark: SparkSession) -> str:
+    """Where relations that many jobs read are kept: the folder named by the
+    setting WAREHOUSE_SETTING, else one in the shared folder."""
+    path = spark.conf.get(WAREHOUSE_SETTING, None) or f"{shared_dir(spark)}/adtrail/warehouse"
+    return path.rstrip("/")
+
+
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unused folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/adtrail/{purpose}/{uuid.uuid4().hex}"

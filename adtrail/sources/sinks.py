@@ -8,7 +8,7 @@ or driver failure) rewrites its own partition instead of adding duplicates.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,24 +24,29 @@ def materialize_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def materialize_once(df: DataFrame, path: str) -> DataFrame:
-    """Store ``df`` at ``path`` unless a complete copy is already there, and
-    return the stored copy.
+def materialize_once(spark: SparkSession, build: Callable[[], DataFrame], path: str) -> DataFrame:
+    """Store what ``build`` returns at ``path`` unless a complete copy is
+    already there, and return the stored copy.
 
     The data is written to a fresh folder beside ``path`` and renamed into
     place, so concurrent writers never mix their files: the first rename
-    wins and the others drop their own copy.
+    wins and the others drop their own copy.  If what lies at ``path`` is
+    incomplete, the caller reads its own copy.
     """
-    spark = df.sparkSession
     jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
+    target, done = jvm.org.apache.hadoop.fs.Path(path), jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
     fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
-        staging = f"{path}.staging-{uuid.uuid4().hex}"
-        df.write.parquet(staging)
-        fs.mkdirs(target.getParent())
-        if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target):
-            fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
+    if fs.exists(done):
+        return spark.read.parquet(path)
+    own = jvm.org.apache.hadoop.fs.Path(f"{path}.staging-{uuid.uuid4().hex}")
+    build().write.parquet(own.toString())
+    if not fs.exists(target):
+        fs.rename(own, target)
+    if not fs.exists(done):
+        return spark.read.parquet(own.toString())
+    fs.delete(own, True)
+    # A rename onto a folder that has just appeared puts the copy inside it.
+    fs.delete(jvm.org.apache.hadoop.fs.Path(target, own.getName()), True)
     return spark.read.parquet(path)
 
 

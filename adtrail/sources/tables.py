@@ -28,18 +28,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists (a metadata call from the driver)."""
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
-
-
-def table_version(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """A fingerprint of a table's files (path, size, modification time), so
-    results derived from it can be stored and reused until the files change.
+def tables_version(spark: SparkSession, tables_dir: str, *names: str) -> str:
+    """A fingerprint of the tables' files (path, size, modification time), so
+    results derived from them can be stored and reused until the files change.
     The listing reads file metadata only; it is one row per file."""
-    listing = (spark.read.format("binaryFile").load(table_path(tables_dir, name))
+    listing = (spark.read.format("binaryFile").load([table_path(tables_dir, name) for name in names])
                .select("path", "length", "modificationTime").collect())
     text = "\n".join(sorted(f"{r[0]}\t{r[1]}\t{r[2].isoformat()}" for r in listing))
     return hashlib.sha256(text.encode("utf-8")).hexdigest()[:32]
