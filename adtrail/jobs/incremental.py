@@ -62,7 +62,8 @@ def incremental_load_by_batches(spark: SparkSession, tables_dir: str) -> DataFra
     bronze = run.bronze()
     admitted = run.publish("admitted_by_file", first_deliveries(bronze, ["source_file_name"]),
                            partition_by=["source_file_name"])
-    files = [r[0] for r in admitted.select("source_file_name").distinct().collect()]
+    # One name for each accepted file with rows; a file that brings no new id is still a step.
+    files = [r[0] for r in bronze.select("source_file_name").distinct().collect()]
     files.sort(key=lambda name: name.encode("utf-8"))
     path = run.path("events")
     for step, name in enumerate(files):

@@ -206,7 +206,8 @@ def read_raw_schema() -> str:
 
 def archive_files(spark: SparkSession, paths: list[str], archive_dir: str) -> None:
     """Move loaded files into the archive folder (metadata operations on
-    the file system, done from the driver like any commit)."""
+    the file system, done from the driver like any commit).  A file whose name
+    the archive already holds stays where it is."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     target_dir = jvm.org.apache.hadoop.fs.Path(archive_dir)
@@ -214,8 +215,20 @@ def archive_files(spark: SparkSession, paths: list[str], archive_dir: str) -> No
     fs.mkdirs(target_dir)
     for p in paths:
         src = jvm.org.apache.hadoop.fs.Path(p)
-        if fs.exists(src):
-            fs.rename(src, jvm.org.apache.hadoop.fs.Path(target_dir, src.getName()))
+        target = jvm.org.apache.hadoop.fs.Path(target_dir, src.getName())
+        if fs.exists(src) and not fs.exists(target):
+            fs.rename(src, target)
+
+
+def loaded_but_not_archived(files: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Files that an earlier run loaded and then stopped before moving.
+
+    A file that is newer than its ledger row was sent again under an old name;
+    it has not been loaded, so it stays.
+    """
+    done = ledger.select(F.col("file_name").alias("__known"), "processed_at")
+    return files.join(done, (F.col("file_name") == F.col("__known")) & (F.col("modified_at") <= F.col("processed_at")),
+                      "left_semi")
 
 
 def ingest_landing(spark: SparkSession, landing_dir: str, tables: LoaderTables,
@@ -223,5 +236,10 @@ def ingest_landing(spark: SparkSession, landing_dir: str, tables: LoaderTables,
     """One batch run of the loader over a landing directory."""
     run_started = utc_now()
     ledger = read_table_or_none(spark, tables.ledger)
-    new = discover_new_files(scan_landing_files(spark, landing_dir), ledger)
+    files = scan_landing_files(spark, landing_dir)
+    if tables.archive_dir and ledger is not None:
+        archive_files(spark, [r["path"] for r in loaded_but_not_archived(files, ledger).select("path").collect()],
+                      tables.archive_dir)
+        files = scan_landing_files(spark, landing_dir)
+    new = discover_new_files(files, ledger)
     return load_files(spark, new, tables, run_started, stop_before_ledger)

@@ -101,3 +101,19 @@ def test_new_checkpoint_adds_to_an_existing_table(spark, tmp_path):
         write(landing / f"{name}.parquet", [(f'{{"eid": "{name}"}}', "{}")])
         run_landing_stream(spark, str(landing), tables, str(tmp_path / f"checkpoint-{name}"), steps=[step])
     assert sorted(r["event_id"] for r in spark.read.parquet(str(tmp_path / "events")).collect()) == ["e1", "e2"]
+
+
+def test_files_left_by_a_stop_before_archiving_are_archived_later(spark, tmp_path):
+    # Made-up landing files; the second is sent again under its name after it was loaded.
+    landing, archive = tmp_path / "landing", tmp_path / "archive"
+    landing.mkdir()
+    places = {"raw": str(tmp_path / "raw"), "ledger": str(tmp_path / "ledger"), "rejects": str(tmp_path / "rejects")}
+    for name in ("left", "resent"):
+        write(landing / f"{name}.parquet", [(f'{{"eid": "{name}"}}', "{}")])
+    ingest_landing(spark, str(landing), LoaderTables(**places))  # loads both and archives none
+    later = (landing / "resent.parquet").stat().st_mtime + 3600
+    os.utime(landing / "resent.parquet", (later, later))
+    again = ingest_landing(spark, str(landing), LoaderTables(**places, archive_dir=str(archive)))
+    assert again.accepted_names == []
+    assert [p.name for p in archive.iterdir() if p.suffix == ".parquet"] == ["left.parquet"]
+    assert [p.name for p in landing.iterdir() if p.suffix == ".parquet"] == ["resent.parquet"]
