@@ -21,7 +21,7 @@ NAME = r"\p{Lu}[\p{L}'’-]+"
 #: Kinds of private data in order of preference, each with its pattern.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
-    "secret": r"(?<![A-Za-z0-9_-])(?:[0-9a-f]{32,}|(?:AKIA|gh[pousr]_|sk[-_]|xox[abp]-)[A-Za-z0-9_-]{16,})(?![A-Za-z0-9_-])",
+    "secret": r"(?<![A-Za-z0-9_-])(?:[0-9A-Fa-f]{32,}|(?:AKIA|gh[pousr]_|sk[-_]|xox[abp]-)[A-Za-z0-9_-]{16,})(?![A-Za-z0-9_-])",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)",
     "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!\d)",
@@ -67,14 +67,14 @@ def surrogate(kind: Column, value: Column, draw: Column, key: str) -> Column:
     # What stays: the country code of a phone number or account, the last label of a mail domain.
     start = F.length(F.regexp_extract(value, r"^(?:\+\d{1,3}(?=[ (.-])|[A-Z]{2}(?=\d{2}))", 0))
     end = F.length(value) - F.when(kind == "email", F.length(F.regexp_extract(value, r"\.[^.]*$", 0))).otherwise(0)
-    bounds = F.struct(digest.alias("digest"), start.alias("start"), end.alias("end"), value.rlike("^[0-9a-f]+$").alias("hex"))
+    bounds = F.struct(digest.alias("digest"), start.alias("start"), end.alias("end"), ((kind == "secret") & value.rlike("^[0-9A-Fa-f]+$")).alias("hex"))
 
     def written(b: Column) -> Column:
         def character(c: Column, i: Column) -> Column:
             drawn = lambda choices: _pick(choices, b["digest"], i)
             return (F.when((i < b["start"]) | (i >= b["end"]), c)
                     .when(c.rlike("[0-9]"), drawn("0123456789"))
-                    .when(b["hex"], drawn("abcdef"))
+                    .when(b["hex"], F.when(c.rlike("[A-F]"), drawn("ABCDEF")).otherwise(drawn("abcdef")))
                     .when(c.rlike(r"\p{IsCyrillic}"), F.when(c.rlike(r"\p{Lu}"), F.upper(drawn("абвгдежзиклмнопрстуфхцч")))
                           .otherwise(drawn("абвгдежзиклмнопрстуфхцч")))
                     .when(c.rlike(r"\p{Lu}"), drawn("ABCDEFGHIJKLMNOPQRSTUVWXYZ"))

@@ -173,6 +173,15 @@ def test_surrogates_keep_form_and_reference(spark):
     assert re.fullmatch(r"Господин [А-Я][а-я]+ [А-Я][а-я]+ paid with \d{16}\.", by_id[3]) and "Петров" not in by_id[3]
 
 
+def test_hex_secrets_of_either_case(spark):
+    # Made-up keys.
+    keys = ["9233A8EC" * 5, "9233a8ec" * 5, "9233A8ec" * 5]
+    docs = spark.createDataFrame([(i, f'TOKEN = "{k}"') for i, k in enumerate(keys)], "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in replace_private_data(docs, "key").collect()}
+    for i, form in enumerate(["[0-9A-F]{40}", "[0-9a-f]{40}", "(?:[0-9]{4}[A-F][0-9][a-f]{2}){5}"]):
+        assert re.fullmatch(f'TOKEN = "{form}"', found[i]) and keys[i] not in found[i]
+
+
 def test_surrogates_never_collide(spark):
     """Two-digit codes leave so little room that many are drawn again."""
     values = spark.createDataFrame([("card", f"{i:03}") for i in range(0, 300)], "kind string, value string")
