@@ -173,6 +173,18 @@ def test_surrogates_keep_form_and_reference(spark):
     assert re.fullmatch(r"Господин [А-Я][а-я]+ [А-Я][а-я]+ paid with \d{16}\.", by_id[3]) and "Петров" not in by_id[3]
 
 
+def test_names_are_replaced_without_their_title_too(spark):
+    # Invented people.
+    texts = ["Smith? Mr. John Smith came. Smith's friend John said: Smithson, ask Mrs. J. R. O'Neil-Berg or O'Neil-Berg.",
+             "Smith and John have no title here."]
+    docs = spark.createDataFrame([(1, texts[0]), (2, texts[1]), (None, texts[0])], "doc_id long, text string")
+    found = {r["doc_id"]: r for r in replace_private_data(docs, "key").collect()}
+    new = re.fullmatch(r"(\w+)\? Mr\. (\w+) (\w+) came\. (\w+)'s friend (\w+) said: Smithson, ask Mrs\. [A-Z]\. [A-Z]\. (\w+) or (\w+)\.", found[1]["text"])
+    assert new[1] == new[3] == new[4] != "Smith" and new[2] == new[5] != "John" and new[6] == new[7]
+    assert found[1]["n_replaced"] == 6 and (found[2]["text"], found[2]["n_replaced"]) == (texts[1], 0)
+    assert not re.search("Smith(?!son)|John|Neil|Berg", found[None]["text"])
+
+
 def test_hex_secrets_of_either_case(spark):
     # Made-up keys.
     keys = ["9233A8EC" * 5, "9233a8ec" * 5, "9233A8ec" * 5]
