@@ -2,7 +2,8 @@
 
 Documents that pass the fixed limits are compared with others of their language
 and source.  The centre and spread of each group are minimum-covariance-
-determinant estimates, which a minority of odd documents cannot move, and a
+determinant estimates, which a minority of odd documents cannot move.  The fewer
+documents a group has, the more its estimate leans on that of its language.  A
 document goes if its Mahalanobis distance from the centre is too large.
 """
 
@@ -18,6 +19,8 @@ NO_SPACE = r"[^\x20\x09-\x0D]"
 SYMBOLS = "[#*$%&|<>]"
 #: Parts that a group of documents is joined in.
 SALTS = 64
+#: Documents that the estimate of a language counts as, beside those of a group.
+LANGUAGE_WEIGHT = 50
 #: Words in the windows whose repetition is counted.
 WINDOW = 8
 #: Chi-square with four degrees of freedom, one for each transformed statistic: median and 99.99 % point.
@@ -91,9 +94,9 @@ def _distance(centre: str = "c", spread: str = "l") -> Column:
     return sum((z * z for z in solved[1:]), solved[0] * solved[0])
 
 
-def _factored(estimates: DataFrame) -> DataFrame:
-    """Cholesky factors ``l..`` of the covariances ``s..``, each diagonal widened by its granted spread."""
-    floors = [floor for _, floor in TRANSFORMED.values()]
+def _factored(estimates: DataFrame, widened: bool = True) -> DataFrame:
+    """Cholesky factors ``l..`` of the covariances ``s..``, each diagonal ``widened`` by its granted spread."""
+    floors = [floor if widened else 0.0 for _, floor in TRANSFORMED.values()]
     for i in range(len(floors)):
         for j in range(i + 1):
             rest = F.coalesce(f"s{i}{j}", F.lit(0.0)) + (floors[i] ** 2 if i == j else 0.0)
@@ -103,8 +106,8 @@ def _factored(estimates: DataFrame) -> DataFrame:
     return estimates.drop(*(c for c in estimates.columns if c.startswith("s") and c[1:].isdigit()))
 
 
-def robust_distances(rows: DataFrame, steps: int = 3) -> DataFrame:
-    """``rows`` with ``distance``, squared, from the robust centre of their ``group``.
+def robust_estimates(rows: DataFrame, steps: int = 3) -> DataFrame:
+    """The size ``n``, robust centre ``c..`` and covariance ``s..``, granted spreads included, of each ``group``.
 
     Starts from medians and quartiles.  Each step takes the half of a group that
     is closest to its centre and estimates centre and covariance from that half,
@@ -121,33 +124,51 @@ def robust_distances(rows: DataFrame, steps: int = 3) -> DataFrame:
         groups = (_with_group(placed, halves).where("distance <= half").groupBy("group")
                   .agg(*(F.avg(n).alias(f"c{i}") for i, n in enumerate(names)),
                        *(F.covar_pop(a, b).alias(f"s{i}{j}") for i, a in enumerate(names) for j, b in enumerate(names[:i + 1]))))
-    groups = stored(_factored(groups))
-    placed = _with_group(rows, groups).withColumn("distance", _distance())
+    groups = stored(groups)
+    placed = _with_group(rows, stored(_factored(groups))).withColumn("distance", _distance())
     # A half's covariance is too small for the whole; the median distance tells by how much.
-    scale = (placed.groupBy("group").agg(F.percentile_approx("distance", 0.5, 1000).alias("half"))
-             .select("group", F.greatest(F.col("half") / MEDIAN_DISTANCE, F.lit(1.0)).alias("scale")))
-    return (_with_group(placed, stored(scale)).withColumn("distance", F.col("distance") / F.col("scale"))
-            .select(*rows.columns, "distance"))
+    scales = placed.groupBy("group").agg(F.count("*").alias("n"), F.greatest(
+        F.percentile_approx("distance", 0.5, 1000) / MEDIAN_DISTANCE, F.lit(1.0)).alias("scale"))
+    floors = [floor for _, floor in TRANSFORMED.values()]
+    return groups.join(scales, "group").select("group", "n", *(f"c{i}" for i in range(len(names))), *(
+        (F.col("scale") * (F.coalesce(f"s{i}{j}", F.lit(0.0)) + (floors[i] ** 2 if i == j else 0.0))).alias(f"s{i}{j}")
+        for i in range(len(names)) for j in range(i + 1)))
 
 
-def judge_quality(docs: DataFrame, min_words: int = 20, max_repeat_percent: int = 30, min_group: int = 100,
+def robust_distances(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``distance``, squared, from the robust centre of their ``group``, a struct of language and source.
+
+    Every group and every language is estimated by itself.  A group of n
+    documents is measured by the mean of its own estimate, with weight n, and
+    that of its language, with weight LANGUAGE_WEIGHT.
+    """
+    whole = F.struct(F.col("group.lang"), F.lit(None).cast("string").alias("source"), F.lit(True).alias("whole"))
+    own = F.struct(F.col("group.lang"), F.col("group.source"), F.lit(False).alias("whole"))
+    estimates = stored(robust_estimates(stored(rows.select(F.explode(F.array(own, whole)).alias("group"), "id", "word_chars", *TRANSFORMED))))
+    numbers = [c for c in estimates.columns if c not in ("group", "n")]
+    languages = estimates.where("group.whole").select(F.col("group.lang").alias("of_lang"), *(F.col(c).alias(f"of_{c}") for c in numbers))
+    weight = F.col("n") / (F.col("n") + LANGUAGE_WEIGHT)
+    mixed = (estimates.where("not group.whole").join(languages, F.col("group.lang").eqNullSafe(F.col("of_lang")))
+             .select(F.struct("group.lang", "group.source").alias("group"),
+                     *((weight * F.col(c) + (1 - weight) * F.col(f"of_{c}")).alias(c) for c in numbers)))
+    return _with_group(rows, stored(_factored(mixed, widened=False))).withColumn("distance", _distance()).select(*rows.columns, "distance")
+
+
+def judge_quality(docs: DataFrame, min_words: int = 20, max_repeat_percent: int = 30,
                   id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:
     """One row per row of ``docs``: its id, the text statistics, ``base_failed``, ``distance`` and ``kept``.
 
     ``base_failed``: fewer than ``min_words`` words, or more than
     ``max_repeat_percent`` per cent of them in repeated windows.  Others are kept
-    unless their distance is beyond CUTOFF.  Groups of fewer than ``min_group``
-    documents are judged together; a null language or source is a value like
-    any other.  Null and empty texts fail.
+    unless their distance is beyond CUTOFF.  A null language or source is a value
+    like any other.  Null and empty texts fail.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.struct(F.col(lang_col), F.col(source_col)).alias("group"), F.col(text_col).alias("_text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.struct(F.col(lang_col).cast("string").alias("lang"), F.col(source_col).cast("string").alias("source")).alias("group"), F.col(text_col).alias("_text"))
     counted = text_statistics(rows, F.col("_text")).drop("_text").withColumn(
         "base_failed", (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
     counted = stored(counted)
     passed = counted.where("not base_failed").withColumns({name: F.expr(rule) for name, (rule, _) in TRANSFORMED.items()})
-    sizes = passed.groupBy("group").count().select("group", (F.col("count") >= min_group).alias("large"))
-    own_group = F.when(F.col("large"), F.to_json("group", {"ignoreNullFields": "false"})).otherwise("")
-    judged = robust_distances(stored(_with_group(passed, sizes).withColumn("group", own_group).drop("large")))
+    judged = robust_distances(stored(passed))
     shown = ["id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     return (judged.select(*shown, "distance").unionByName(counted.where("base_failed").select(*shown), allowMissingColumns=True)
             .withColumn("kept", F.coalesce(F.col("distance") <= CUTOFF, F.lit(False))).withColumnRenamed("id", id_col))

@@ -134,7 +134,7 @@ def test_quality_rules(spark):
            "w " * 50, texts[0] + "\n" + texts[0][:60] + "\n" + texts[1], "x" * 100_000, " ".join(map(str, range(20_000)))]
     rows = [(i, t, "en" if i % 2 else None, "a", 1, 2) for i, t in enumerate([*texts, *junk, *odd])] + [(None, texts[2], None, None, 1, 2)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, distance int, `group` int")
-    found = judge_quality(docs, min_group=20).collect()
+    found = judge_quality(docs).collect()
     assert len(found) == len(rows)
     text_of = {r[0]: r[1] for r in rows}
     for r in found:
@@ -146,6 +146,15 @@ def test_quality_rules(spark):
     assert set(range(150)) | {None} <= kept and not kept & set(range(150, 155))
 
 
+def test_small_groups_are_judged_by_their_own_language(spark):
+    """Long words are usual in one language and odd in the other, in sources of two documents each."""
+    short, long = sentences(8, 61), [re.sub(r"(\w+)", r"\1\1\1\1\1", t) for t in sentences(9, 21)]
+    rows = [(i, t, "en", f"s{i // 2}") for i, t in enumerate([*short[:60], long[20]])]
+    rows += [(100 + i, t, "de", f"s{i // 2}") for i, t in enumerate([*long[:20], short[60]])]
+    found = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).where("not kept")
+    assert {r["doc_id"] for r in found.collect()} == {60, 120}
+
+
 def test_quality_rules_of_nothing(spark):
     assert judge_quality(spark.createDataFrame([], "doc_id long, text string, lang string, source string")).count() == 0
 
