@@ -1,7 +1,8 @@
 """From raw documents to training tokens: the corpus pipeline.
 
 Each stage takes the documents that the one before it kept and returns those it
-keeps; the last one returns tokens.  ``run`` applies them all.
+keeps; the last one returns tokens.  ``run`` applies them all.  Every row is a
+document of its own, also if it repeats an id or has none.
 """
 
 from __future__ import annotations
@@ -20,32 +21,41 @@ from adtrail.session import shared_dir
 from adtrail.sources.tables import read_table
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is in ``ids``, a null id included."""
-    ids = ids.select(F.col("doc_id").alias("kept_id"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["kept_id"]), "left_semi")
+#: The column that tells rows apart while a stage judges them.
+KEY = "_row_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs``, as read from Parquet, with a KEY that no two rows share: the id, then the row's place in the stored files."""
+    return docs.withColumn(KEY, F.struct("doc_id", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")))
+
+
+def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose KEY is in ``kept``."""
+    return _keyed(docs).join(kept.select(KEY), KEY, "left_semi").select(*docs.columns)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return _only(docs, judge_quality(docs).where("kept"))
+    return _only(docs, judge_quality(_keyed(docs), id_col=KEY).where("kept"))
 
 
 def exact_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group with equal texts."""
-    return _only(docs, mark_duplicates(docs).where("kept"))
+    return _only(docs, mark_duplicates(_keyed(docs), id_col=KEY).where("kept"))
 
 
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document, the one with the smallest id, of each group of near copies."""
-    return _only(docs, near_duplicates(docs).where("doc_id <=> component_id"))
+    ids_first = _keyed(docs).withColumn("_ranked", F.struct(F.isnull("doc_id").alias("without_id"), F.col(KEY)))
+    groups = near_duplicates(ids_first, id_col="_ranked")
+    return _only(docs, groups.where("_ranked = component_id").select(f"_ranked.{KEY}"))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Every document once, and those of small sources up to twice, to even out the sources."""
-    picks = mix_sources(docs).groupBy(F.col("doc_id").alias("picked_id")).agg(F.max("pass").alias("last_pass"))
-    return (docs.join(picks, docs["doc_id"].eqNullSafe(picks["picked_id"]))
-            .withColumn("last_pass", F.explode(F.sequence(F.lit(0), "last_pass"))).select(*docs.columns))
+    picks = mix_sources(_keyed(docs), id_col=KEY).select(KEY)
+    return _keyed(docs).join(picks, KEY).select(*docs.columns)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

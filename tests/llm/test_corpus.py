@@ -94,6 +94,20 @@ def test_mix_of_nothing_and_of_one_source(spark):
     assert mix_sources(spark.createDataFrame([(1, "a", "s"), (1, "a", "s")], empty.schema)).count() == 2
 
 
+def test_pipeline_judges_rows_that_share_an_id_or_have_none(spark, tmp_path):
+    random_ = random.Random(9)
+    word = lambda: "".join(random_.choice("abdeionrst") for _ in range(random_.randint(2, 7)))
+    texts = [" ".join(word() for _ in range(400)) for _ in range(6)]  # so long that one more word leaves a near copy
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[1]), (2, "short"), (None, texts[1]), (None, texts[2]), (None, texts[2]),
+            (None, "short"), (None, texts[3]), (3, texts[4]), (3, texts[4] + " more"), (None, texts[4] + " again"), (4, texts[5])]
+    spark.createDataFrame([(*r, "en", "a") for r in rows], "doc_id long, text string, lang string, source string").write.parquet(f"{tmp_path}/0")
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        stage(spark, spark.read.parquet(f"{tmp_path}/{number}"), str(tmp_path)).write.parquet(f"{tmp_path}/{number + 1}")
+    found = [(r["doc_id"], r["text"][:200]) for r in spark.read.parquet(f"{tmp_path}/{number + 1}").collect()]
+    assert sorted(i or 0 for i, _ in found) == [0, 0, 1, 2, 3, 4]
+    assert {t for i, t in found if i is None} == {texts[2][:200], texts[3][:200]}
+
+
 @needs_tokenizer
 def test_pipeline(spark, tmp_path):
     random_ = random.Random(8)
