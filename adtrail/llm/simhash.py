@@ -5,7 +5,7 @@ XXH64 hashes of its word shingles.  Documents whose fingerprints differ in at
 most ``max_bits`` bits are linked, and linked documents form components.
 
 The join runs on different fingerprints only, so copies cost nothing.  With
-``max_bits + 1`` equal blocks, two linked fingerprints agree on at least one
+``max_bits + 1`` blocks, two linked fingerprints agree on at least one
 block; each fingerprint is therefore sent once per block to the subtree of a
 binary trie that starts with that block.  Inside a task, pairs of trie nodes
 are walked together from the top, one bit a level: the differing bits add up,
@@ -14,7 +14,6 @@ and a pair is dropped as soon as they exceed the budget.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from itertools import repeat
 
@@ -134,11 +133,11 @@ def _subtrees(prints: DataFrame, max_bits: int) -> DataFrame:
     which changes no link.  A subtree of more than SUBTREE_ROWS fingerprints is
     cut into parts, and each pair of parts becomes a subtree of its own.
     """
-    width = math.ceil(BITS / (max_bits + 1))
+    bounds = [BITS * i // (max_bits + 1) for i in range(max_bits + 2)]
     blocks = F.array(*(F.struct(F.lit(start).alias("start"),
                                 F.shiftrightunsigned("fingerprint", start)
-                                .bitwiseAND((1 << min(width, BITS - start)) - 1).alias("value"))
-                       for start in range(0, BITS, width)))
+                                .bitwiseAND((1 << (end - start)) - 1).alias("value"))
+                       for start, end in zip(bounds, bounds[1:])))
     nodes = prints.select("fingerprint", F.explode(blocks).alias("block"))
     large = (nodes.groupBy("block").count().where(F.col("count") > SUBTREE_ROWS)
              .select("block", F.ceil(F.col("count") / SUBTREE_ROWS).cast("int").alias("parts")))

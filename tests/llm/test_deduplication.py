@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from adtrail.llm import repeated_windows, simhash
 from adtrail.llm.components import connected_components
 from adtrail.llm.exact_dedup import mark_duplicates
 from adtrail.llm.repeated_windows import remove_repeated_windows
-from adtrail.llm.simhash import fingerprint_text, near_duplicates
+from adtrail.llm.simhash import fingerprint_text, linked_fingerprints, near_duplicates
 
 
 def made_up_texts() -> list[tuple[int | None, str | None]]:
@@ -142,3 +143,12 @@ def test_passages_of_repeated_rows_and_rows_without_id(spark):
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert mark_duplicates(empty).count() == near_duplicates(empty).count() == remove_repeated_windows(empty).count() == 0
+
+
+def test_links_within_eight_bits_match_brute_force(spark):
+    random_ = random.Random(10)
+    prints = [random_.getrandbits(63) for _ in range(40)]
+    prints += [p ^ 0x0101010101010101 << i % 7 for i, p in enumerate(prints[:20])]  # one bit in every byte
+    near = {frozenset(pair) for pair in combinations(prints, 2) if (pair[0] ^ pair[1]).bit_count() <= 8}
+    links = linked_fingerprints(spark.createDataFrame([(p,) for p in prints], "fingerprint long"), 8).collect()
+    assert len(near) == 20 and {frozenset(link) for link in links} == near
