@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from adtrail.llm.bpe import decode, default_tokenizer, encode
 from adtrail.llm.exact_dedup import mark_duplicates
+from adtrail.llm.lexical_search import rank_documents
 from adtrail.llm.quality_classifier import fit_quality_model
 from adtrail.llm.quality_rules import judge_quality
 from adtrail.llm.repeated_windows import remove_repeated_windows
@@ -111,3 +112,8 @@ def hide_private_data(spark: SparkSession, tables_dir: str, key: str | None = No
     """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return replace_private_data(docs, key or secrets.token_hex(32))
+
+
+def search_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents closest in words to every benchmark item, to find training texts that came from a benchmark."""
+    return rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), k=10)
