@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from adtrail.llm.bpe import decode, default_tokenizer, encode
 from adtrail.llm.exact_dedup import mark_duplicates
 from adtrail.llm.lexical_search import rank_documents
+from adtrail.llm.phrase_index import find_phrases
 from adtrail.llm.quality_classifier import fit_quality_model
 from adtrail.llm.quality_rules import judge_quality
 from adtrail.llm.repeated_windows import remove_repeated_windows
@@ -117,3 +118,12 @@ def hide_private_data(spark: SparkSession, tables_dir: str, key: str | None = No
 def search_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten documents closest in words to every benchmark item, to find training texts that came from a benchmark."""
     return rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), k=10)
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats windows of ten words from benchmark items, and from which items."""
+    docs = find_phrases(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), window_words=10)
+    items = F.array_sort(F.array_distinct(F.transform("matches", lambda match: match["item"].cast("string"))))
+    hit = F.array_distinct(F.flatten(F.transform("matches", lambda match: F.sequence(match["first"], match["last"]))))
+    return docs.select("doc_id", "n_words", F.size(hit).cast("long").alias("n_hit"), F.size(items).cast("long").alias("n_items"),
+                       F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (F.size("matches") > 0).alias("contaminated"))
