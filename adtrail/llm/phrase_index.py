@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 from adtrail.llm.exact_dedup import normalized
 from adtrail.llm.storage import written
 
-#: Words of ASCII letters, digits and any other than ASCII characters, in lower-cased text.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: What separates words in lower-cased text: all ASCII characters but letters and digits.
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: How many of a phrase's words, the rarest ones, are looked up in the index.
 PROBES = 2
 
 
 def words_of(text: Column) -> Column:
     """The words of a text in order, A to Z in lower case; null has none."""
-    return F.regexp_extract_all(normalized(text), F.lit(WORD), F.lit(0))
+    return F.array_remove(F.split(normalized(text), BETWEEN_WORDS), "")
 
 
 def _row_key(id_col: str, text_col: str) -> Column:
@@ -44,36 +44,38 @@ def phrases_of(items: DataFrame, window_words: int, id_col: str = "item_id", tex
 
 
 def build_index(docs: DataFrame, words: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The positions, from 0, of the given ``word``s in all documents: ``(word, doc, position)``.
+    """The positions, from 0, of numbered ``words`` (word, term) in all documents: ``(term, doc, position)``.
 
-    It is stored sorted by word in every file, so that a search reads the parts
-    that hold its words.
+    It is stored sorted by term in every file, so that a search reads the parts
+    that hold its terms.
     """
-    tokens = docs.select(_row_key(id_col, text_col).alias("doc"), F.posexplode(words_of(F.col(text_col))).alias("position", "word"))
-    return written(tokens.join(words, "word").select("word", "doc", "position").sortWithinPartitions("word", "doc"), "posting-index")
+    # The key is computed before the words are dealt out, once for a text and not for each of its words.
+    tokens = (docs.select(_row_key(id_col, text_col).alias("doc"), words_of(F.col(text_col)).alias("words"))
+              .select("doc", F.posexplode("words").alias("position", "word")))
+    return written(tokens.join(words, "word").select("term", "doc", "position").sortWithinPartitions("term"), "posting-index")
 
 
-def rarest_words(index: DataFrame, phrases: DataFrame) -> DataFrame:
-    """The PROBES rarest words of each phrase: ``(phrase, word, offset, turn)``, the rarest with turn 0.
+def rarest_words(index: DataFrame, phrases: DataFrame, words: DataFrame) -> DataFrame:
+    """The PROBES rarest words of each phrase: ``(phrase, term, offset, turn)``, the rarest with turn 0.
 
     Phrases with a word that no document has are left out.
     """
-    counts = index.groupBy("word").agg(F.count("*").alias("n"))
+    counts = index.groupBy("term").agg(F.count("*").alias("n")).join(words, "term")
     rarity = F.row_number().over(Window.partitionBy("phrase").orderBy("n", "offset")) - 1
     return (phrases.select("phrase", F.size("words").alias("length"), F.posexplode("words").alias("offset", "word")).join(counts, "word")
             .withColumn("known", F.count("*").over(Window.partitionBy("phrase"))).where("known = length")
-            .select("phrase", "word", "offset", rarity.alias("turn")).where(F.col("turn") < PROBES))
+            .select("phrase", "term", "offset", rarity.alias("turn")).where(F.col("turn") < PROBES))
 
 
-def likely_places(index: DataFrame, phrases: DataFrame, slack: int = 0) -> DataFrame:
+def likely_places(index: DataFrame, phrases: DataFrame, words: DataFrame, slack: int = 0) -> DataFrame:
     """Where the rarest words of a phrase stand as they do in it: ``(doc, phrase, starts)``.
 
     With ``slack`` a word may stand that many places off.
     """
     turns = range(PROBES)
-    probes = written(rarest_words(index, phrases), "phrase-probes")
+    probes = written(rarest_words(index, phrases, words), "phrase-probes")
     begins = [F.collect_set(F.when(F.col("turn") == turn, F.col("position") - F.col("offset"))).alias(f"starts{turn}") for turn in turns]
-    found = (index.join(probes, "word").groupBy("doc", "phrase").agg(*begins)
+    found = (index.join(probes, "term").groupBy("doc", "phrase").agg(*begins)
              .join(probes.groupBy("phrase").agg(F.max("turn").alias("last_turn")), "phrase"))
     starts = F.col("starts0")
     for turn in turns[1:]:
@@ -97,10 +99,12 @@ def find_phrases(docs: DataFrame, items: DataFrame, window_words: int = 10, slac
     repeats an id or has none.  Other columns are not read.
     """
     phrases = written(phrases_of(items, window_words, item_col, item_text_col), "phrases")
-    index = build_index(docs, phrases.select(F.explode("words").alias("word")).distinct(), id_col, text_col)
-    places = (likely_places(index, phrases, slack).join(phrases, "phrase")
+    words = written(phrases.select(F.explode("words").alias("word")).distinct()
+                    .select("word", F.monotonically_increasing_id().alias("term")), "phrase-words")
+    index = build_index(docs, words, id_col, text_col)
+    places = (likely_places(index, phrases, words, slack).join(phrases, "phrase")
               .groupBy("doc").agg(F.collect_list(F.struct("item", "words", "starts")).alias("likely")))
-    rows = docs.select(_row_key(id_col, text_col).alias("doc"), F.col(id_col).alias(id_col), words_of(F.col(text_col)).alias("text_words"))
+    rows = docs.select(_row_key(id_col, text_col).alias("doc"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def around(start: Column, length: Column, before: int, after: int) -> Column:
         """The document's words from ``before`` places before ``start`` to ``after`` places behind the last of ``length`` words."""
@@ -119,5 +123,6 @@ def find_phrases(docs: DataFrame, items: DataFrame, window_words: int = 10, slac
         return F.filter(compared, lambda match: match["exact"] | in_place(match["first"]))
 
     return (rows.join(written(places, "phrase-places"), "doc", "left")
+            .select(F.col("id").alias(id_col), words_of(F.col("text")).alias("text_words"), "likely")
             .select(id_col, F.size("text_words").cast("long").alias("n_words"),
                     F.coalesce(F.flatten(F.transform("likely", matches)), F.array()).alias("matches")))
