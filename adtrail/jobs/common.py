@@ -15,7 +15,7 @@ from adtrail.sources.sinks import materialize_once, materialize_table
 from adtrail.sources.tables import LANDING_EVENTS, PRODUCT_CATALOG, Inputs, tables_version
 
 #: Raise it when the stored layers are computed or written in another way, so that older copies are not read.
-LAYER_VERSION = 1
+LAYER_VERSION = 2
 
 
 class Run:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 def keep_latest(df: DataFrame, keys: Sequence[str], ts_col: str,
                 tiebreak: Sequence[str] = ()) -> DataFrame:
-    """One row per key: the row with the latest non-null ``ts_col``.
+    """One row per key: the row with the latest ``ts_col``, where a NULL time is later than any other.
 
-    Ties (and all-NULL times) are broken by the ``tiebreak`` columns, largest
-    first, then by the remaining columns, so the result is deterministic.
+    Ties are broken by the ``tiebreak`` columns, largest first, then by the
+    remaining columns, so the result is deterministic.
     Written as ``max(struct(...))`` per key rather than a ranking window: the
     aggregate combines map-side, so a hot key (for example the NULL event id)
     is reduced to one partial row per task before the shuffle instead of being
@@ -22,7 +22,7 @@ def keep_latest(df: DataFrame, keys: Sequence[str], ts_col: str,
     keys = list(keys)
     others = [c for c in df.columns if c not in keys and c != ts_col and c not in tiebreak]
     order = [ts_col, *tiebreak, *others]
-    best = F.max(F.struct(*[F.col(c).alias(c) for c in order])).alias("__best")
+    best = F.max(F.struct(F.col(ts_col).isNull().alias("__undated"), *[F.col(c).alias(c) for c in order])).alias("__best")
     return (df.groupBy(*keys).agg(best)
             .select(*keys, *[F.col(f"__best.{c}").alias(c) for c in order])
             .select(*df.columns))

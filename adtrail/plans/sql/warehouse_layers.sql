@@ -99,7 +99,7 @@ impression_latest AS (
     SELECT * FROM (
         SELECT *, row_number() OVER (
             PARTITION BY event_id, product_id
-            ORDER BY event_created_at DESC NULLS LAST, publisher_id DESC NULLS LAST, domain DESC NULLS LAST,
+            ORDER BY event_created_at DESC NULLS FIRST, publisher_id DESC NULLS LAST, domain DESC NULLS LAST,
                      url DESC NULLS LAST, device_id DESC NULLS LAST, user_agent DESC NULLS LAST,
                      page_view_id DESC NULLS LAST, image_id DESC NULLS LAST, brand_id DESC NULLS LAST,
                      product_url DESC NULLS LAST, product_name DESC NULLS LAST, product_price DESC NULLS LAST,

@@ -29,10 +29,9 @@ def test_keep_latest_matches_brute_force(spark):
         groups.setdefault((k, p), []).append((ts, v))
     want = {}
     for key, cands in groups.items():
-        dated = [c for c in cands if c[0] is not None]
-        pool = dated or cands
-        latest = max(c[0] for c in pool) if dated else None
-        want[key] = max((c for c in pool if c[0] == latest), key=lambda c: c[1])
+        undated = [c for c in cands if c[0] is None]  # later than any time
+        latest = None if undated else max(c[0] for c in cands)
+        want[key] = max((c for c in cands if c[0] == latest), key=lambda c: c[1])
     assert got == want
 
 
