@@ -15,7 +15,7 @@ from adtrail.functions.scalar import (clean_text, flag, surrogate_key, to_decima
                                       to_int_strict)
 from adtrail.operators.joins import flag_in_catalog, match_catalog_rows
 from adtrail.operators.windows import keep_latest
-from adtrail.schemas import (CLICK_FIELDS, CLICK_PAYLOAD_SCHEMA, ENVELOPE_COLUMNS,
+from adtrail.schemas import (CLICK_FIELDS, CLICK_PAYLOAD_SCHEMA, CONTEXT_SCHEMA, ENVELOPE_COLUMNS,
                              IMPRESSIONS_PAYLOAD_SCHEMA, MOUNTS, MOUNTS_PAYLOAD_SCHEMA,
                              PRODUCT_CLICK, PRODUCT_IMPRESSIONS, PROFILE_SCHEMA, PROFILED_KEYS,
                              TAG_LOADED)
@@ -141,6 +141,21 @@ def impression_candidates(bronze: DataFrame) -> DataFrame:
         F.col("__e.product_image_url").alias("product_image_url"))
 
 
+def loaded_products(raw: DataFrame) -> DataFrame:
+    """Every product element shown, as the raw event table holds it, with its place in the list.
+
+    Repeated rows and elements are kept; ids and names are given unchanged.
+    """
+    shown = events_of_type(raw, PRODUCT_IMPRESSIONS).select(
+        "source_file_name", clean_text(json_fields(F.col("event_context"), CONTEXT_SCHEMA)["eid"]).alias("event_id"),
+        json_fields(F.col("event_data"), IMPRESSIONS_PAYLOAD_SCHEMA).alias("__p"))
+    elements = shown.select("source_file_name", "event_id", F.col("__p.image_id").alias("image_id"),
+                            F.posexplode("__p.products").alias("position", "__e"))
+    return elements.select("source_file_name", "event_id", "image_id", "position",
+                           *[F.col(f"__e.{f}").alias(f) for f in ("product_id", "brand_id", "product_name")],
+                           to_double(F.col("__e.product_price")).alias("product_price"))
+
+
 IMPRESSION_COLUMNS = ("impression_surrogate_key", "event_id", "publisher_id", "domain", "url",
                       "device_id", "user_agent", "page_view_id", "image_id", "product_id",
                       "brand_id", "product_url", "product_name", "product_price",
