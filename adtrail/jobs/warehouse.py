@@ -3,6 +3,7 @@ optionally gated by its data tests."""
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -13,6 +14,10 @@ from adtrail.plans import quality, reports, silver
 from adtrail.sources.sinks import materialize_view
 
 
+class DataTestWarning(UserWarning):
+    """Data tests have found errors; the message names the tests."""
+
+
 @dataclass(frozen=True)
 class Relation:
     name: str
@@ -116,7 +121,8 @@ def build_with_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All declared data tests over the bronze and silver relations, stored
-    as a table.  Each tested relation is stored once first, so tests that
+    as a table.  If any of them has the status error, the caller gets a
+    DataTestWarning that names them.  Each tested relation is stored once first, so tests that
     share a relation read the stored copy instead of re-parsing documents."""
     run = Run(spark, tables_dir)
     bronze = run.bronze()
@@ -131,4 +137,8 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         "product_clicks": run.publish("product_clicks", silver.product_clicks(bronze, catalog)),
         "product_impressions": run.product_impressions(),
     }
-    return run.publish("quality_report", quality.run_tests(relations).coalesce(1))
+    report = run.publish("quality_report", quality.run_tests(relations).coalesce(1))
+    failed = report.where("status = 'error'").select("relation", "test", "columns").collect()  # a row for each declared test at most
+    if failed:
+        warnings.warn("; ".join(f"{r['relation']}: {r['test']} on {r['columns']}" for r in failed), DataTestWarning, stacklevel=2)
+    return report

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from adtrail.jobs import warehouse
 from adtrail.plans import silver
 
@@ -29,3 +31,9 @@ def test_shape_warnings_name_the_field_and_the_rule(spark):
                                     ("Other", '{"image_id": "i"}')], "event_name string, event_data_json string")
     found = {tuple(r) for r in silver.shape_violations(silver.payload_counts(bronze)).collect()}
     assert found == {("TagLoaded", "image_id", "forbidden", 1), ("Mounts", "mounts", "required", 0)}
+
+
+def test_failed_data_tests_are_named_to_the_caller(spark, data_dir):
+    with pytest.warns(warehouse.DataTestWarning, match="events_full_refresh: unique on event_id"):
+        report = warehouse.quality_report(spark, str(data_dir / "odd"))
+    assert report.where("status = 'error'").count() > 0
