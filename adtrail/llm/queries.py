@@ -79,14 +79,17 @@ def grade_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
                     (F.col("severity.toxic_probability") >= 0.5).alias("toxic")))
 
 
-def filter_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+def filter_urls(spark: SparkSession, tables_dir: str, labelled: DataFrame | None = None) -> DataFrame:
     """Host, path, rule and verdict of every page's url.
 
-    The trees learn from the pages themselves: a url is labelled unwanted if
-    its host names one of the kinds of site in UNWANTED_SITES.
+    The trees learn from ``labelled`` (``url``, ``label`` 1 if unwanted).  Without
+    it they learn from the pages themselves, where a url counts as unwanted if
+    its host names one of the kinds of site in UNWANTED_SITES; they then find
+    little beyond such names, so pass labels wherever there are any.
     """
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
-    labelled = pages.select("url", host_of(F.col("url")).rlike(UNWANTED_SITES).cast("int").alias("label"))
+    if labelled is None:
+        labelled = pages.select("url", host_of(F.col("url")).rlike(UNWANTED_SITES).cast("int").alias("label"))
     return judge_urls(pages, URL_RULES, fit_url_model(labelled)).select("page_id", "host", "path", "rule", "verdict", "unwanted")
 
 

@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adtrail.llm.storage import stored
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -75,9 +77,9 @@ def suffix_of(url: Column) -> Column:
 
 @dataclass
 class UrlModel:
-    """Fitted trees with the suffix table they were fitted with."""
+    """Fitted trees with the suffix table they were fitted with.  Without trees, no url is unwanted."""
 
-    trees: object
+    trees: object | None
     suffixes: DataFrame
     share: float
 
@@ -91,6 +93,8 @@ class UrlModel:
 
     def score(self, urls: DataFrame, url_col: str = "url", score_col: str = "unwanted") -> DataFrame:
         """``urls`` with the probability that each is unwanted."""
+        if self.trees is None:
+            return urls.withColumn(score_col, F.lit(0.0))
         scored = self.trees.transform(_assembled(self._described(urls, url_col)))
         return scored.select("row.*", vector_to_array("probability")[1].alias(score_col))
 
@@ -105,16 +109,19 @@ def fit_url_model(labelled: DataFrame, max_urls: int = 20_000, trees: int = 12,
     """Fit gradient-boosted trees on labelled urls (1: unwanted).
 
     At most ``max_urls`` different urls are used, those with the smallest hash.
-    Null urls and labels are left out.  Suffix shares are smoothed towards the
+    Null urls and labels are left out; where nothing is left, the model finds no
+    url unwanted.  Suffix shares are smoothed towards the
     overall share, and a url's own label is left out of the share it is
     described with.
     """
-    sample = (labelled.select(F.col(url_col).alias("url"), F.col(label_col).cast("double").alias("label"))
+    sample = stored(labelled.select(F.col(url_col).alias("url"), F.col(label_col).cast("double").alias("label"))
               .na.drop().dropDuplicates(["url"]).orderBy(F.xxhash64("url"), "url").limit(max_urls)
-              .withColumn("suffix", suffix_of(F.col("url"))).cache())
-    share = sample.agg(F.avg("label")).first()[0] or 0.0
+              .withColumn("suffix", suffix_of(F.col("url"))))
+    share = sample.agg(F.avg("label")).first()[0]
     weight = 20
     sums = sample.groupBy("suffix").agg(F.sum("label").alias("bad"), F.count("*").cast("double").alias("n"))
+    if share is None:
+        return UrlModel(None, sums, 0.0)
     described = (sample.join(F.broadcast(sums), "suffix")
                  .select("label", *(c.alias(n) for n, c in lexical_features(F.col("url")).items()),
                          ((F.col("bad") - F.col("label") + weight * share) / (F.col("n") - 1 + weight)).alias("suffix_share"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from adtrail.llm.quality_classifier import dual_coordinate_descent, fit_quality_model
 from adtrail.llm.quality_rules import judge_quality
+from adtrail.llm.queries import filter_urls
 from adtrail.llm.samples import labelled_sample
 from adtrail.llm.surrogates import assign_surrogates, replace_private_data
 from adtrail.llm.toxicity import fit_cumulative_link, fit_severity_model
@@ -209,3 +210,10 @@ def test_surrogates_never_collide(spark):
     found = assign_surrogates(values, "key").collect()
     surrogates = {r["surrogate"] for r in found}
     assert len(surrogates) == 300 and not surrogates & {r["value"] for r in found}
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, None)]])
+def test_pages_without_urls(spark, tmp_path, rows):
+    spark.createDataFrame(rows, "page_id int, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = filter_urls(spark, str(tmp_path)).select("page_id", "host", "path", "rule", "verdict").collect()
+    assert sorted(map(tuple, found)) == [(i, "", "", None, "allow") for i, _ in rows]
