@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtrail.jobs.common import Run
 from adtrail.plans import analytics, approx, monitoring
-from adtrail.plans.silver import click_fields
+from adtrail.plans.silver import click_fields, impression_candidates
 
 
 # --- operations ---------------------------------------------------------------
@@ -51,6 +51,10 @@ def brand_impression_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.brand_impression_share(Run(spark, tables_dir).product_impressions())
 
 
+def rolling_brand_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.rolling_brand_reach(impression_candidates(Run(spark, tables_dir).bronze()))
+
+
 def clicks_with_prior_impression(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = Run(spark, tables_dir)
     return analytics.clicks_with_prior_impression(click_fields(run.bronze()), run.product_impressions())

@@ -135,18 +135,47 @@ def click_through_per_product(impressions: DataFrame, clicks: DataFrame, catalog
 def brand_impression_share(impressions: DataFrame) -> DataFrame:
     """Each brand's share of all impression rows with a brand, and the
     fraction of its rows matched by the catalog."""
-    per_brand = (impressions.where(F.col("brand_id").isNotNull()).groupBy("brand_id")
+    branded = impressions.where(F.col("brand_id").isNotNull())
+    per_brand = (branded.groupBy("brand_id")
                  .agg(F.count(F.lit(1)).alias("impressions"),
                       F.sum("is_product_brand_in_dim").alias("__matched")))
-    # The total is taken over the per-brand aggregate (one row per brand), so
-    # the impression pipeline runs once.
-    total = F.sum("impressions").over(Window.partitionBy())
+    total = branded.agg(F.count(F.lit(1))).scalar()  # one number, so no task has to hold all brands
     return per_brand.select(
         "brand_id", "impressions",
         (F.col("impressions") / total).cast("double").alias("share"),
         (F.col("__matched") / F.col("impressions")).cast("double").alias("matched_share"))
 
 
+#: Lengths, in days, of the periods that reach is counted over.
+REACH_DAYS = (1, 7, 28)
+
+
+def rolling_brand_reach(candidates: DataFrame) -> DataFrame:
+    """Distinct devices that each brand reached on a day and over the 7 and 28 days ending with it.
+
+    A device that saw a brand on some day counts from that day on, until the
+    period has passed or it sees the brand again, whichever comes first.  So
+    every showing day is one step up and one step down, and the reach of a day
+    is the sum of the steps up to it: no device is looked at once per period.
+    """
+    days = (candidates.select("brand_id", "device_id", F.to_date("event_created_at").alias("day"))
+            .where("brand_id is not null and device_id is not null and day is not null").distinct())
+    following = F.lead("day").over(Window.partitionBy("brand_id", "device_id").orderBy("day"))
+    until = days.select("brand_id", "day", following.alias("next_day"))
+    columns = [f"steps_{n}" for n in REACH_DAYS]
+    step = lambda day, sizes: F.struct(day.alias("day"), *(F.lit(size).alias(c) for c, size in zip(columns, sizes)))
+    steps = [step(F.col("day"), [1] * len(REACH_DAYS))]
+    for n in REACH_DAYS:
+        steps.append(step(F.least("next_day", F.date_add("day", n)), [-1 if n == own else 0 for own in REACH_DAYS]))
+    changes = (until.select("brand_id", F.explode(F.array(*steps)).alias("step")).select("brand_id", "step.*")
+               .groupBy("brand_id", "day").agg(*(F.sum(c).alias(c) for c in columns)))
+    calendar = (days.groupBy("brand_id").agg(F.min("day").alias("first_day"))
+                .select("brand_id", F.explode(F.sequence(F.col("first_day"), days.agg(F.max("day")).scalar())).alias("day")))
+    so_far = Window.partitionBy("brand_id").orderBy("day")  # one row for each day
+    reach = [F.sum(F.coalesce(c, F.lit(0))).over(so_far).alias(f"devices_{n}_day{'s' if n > 1 else ''}") for c, n in zip(columns, REACH_DAYS)]
+    return calendar.join(changes, ["brand_id", "day"], "left").select("brand_id", "day", *reach).where(f"devices_{REACH_DAYS[-1]}_days > 0")
+
+
 def clicks_with_prior_impression(clicks: DataFrame, impressions: DataFrame) -> DataFrame:
     """For each click row: did the same page view show the clicked product at
     or before the click?
