@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adtrail.jobs.common import Run
-from adtrail.plans import analytics, approx, monitoring
+from adtrail.plans import analytics, approx, inventory, monitoring, reports
 from adtrail.plans.silver import click_fields, impression_candidates
 
 
@@ -163,3 +163,13 @@ def sampled_event_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def catalog_brand_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.catalog_brand_conflicts(Run(spark, tables_dir).inputs.product_catalog)
+
+
+def document_key_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = Run(spark, tables_dir)
+    return inventory.document_key_inventory(run.bronze(), run.inputs.landing_files)
+
+
+def suggest_catalog_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = Run(spark, tables_dir)
+    return reports.suggest_catalog_matches(impression_candidates(run.bronze()), run.inputs.product_catalog)

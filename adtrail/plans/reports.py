@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from adtrail.functions.scalar import percent
 from adtrail.operators.aggregates import (count_by, count_matches_by, distinct_count, distinct_count_by,
                                          distinct_rows)
-from adtrail.operators.joins import attribute_to_campaigns, join_counts, trailing_window
+from adtrail.operators.joins import attribute_to_campaigns, join_counts, trailing_window, unseen_rows
+from adtrail.operators.similar_names import name_words, similar_names
 from adtrail.operators.windows import top_k_per_group
 from adtrail.plans.silver import unmatched_impressions
 
@@ -119,3 +120,19 @@ def users_advertised(impressions: DataFrame) -> DataFrame:
 def missing_products(impressions: DataFrame) -> DataFrame:
     """Distinct shown (product, name, brand) with no catalog match."""
     return distinct_rows(unmatched_impressions(impressions), ["product_id", "product_name", "brand_id"])
+
+
+def suggest_catalog_matches(candidates: DataFrame, catalog: DataFrame, min_similarity: float = 0.75) -> DataFrame:
+    """Products shown but missing from the catalog, with catalog products of the same brand that have nearly the same name.
+
+    Names are compared by their words; ids are compared as they are.  A catalog
+    id that is listed under several names counts with the closest one.
+    """
+    shown = candidates.select("product_id", "brand_id", "product_name").dropna().distinct()
+    gaps = unseen_rows(shown, catalog.select(F.col("id").alias("product_id"), "brand_id"), ["product_id", "brand_id"])
+    gaps = gaps.withColumn("words", name_words(F.col("product_name")))
+    listed = catalog.select(F.col("id").alias("catalog_id"), "brand_id", name_words(F.col("name")).alias("words")).dropna().distinct()
+    matches = similar_names(gaps, listed, "brand_id", min_similarity)
+    return (gaps.withColumnRenamed("words", "left_words").join(matches, ["brand_id", "left_words"])
+            .join(listed.withColumnRenamed("words", "right_words"), ["brand_id", "right_words"])
+            .groupBy("product_id", "brand_id", "product_name", "catalog_id").agg(F.max("similarity").alias("similarity")))
