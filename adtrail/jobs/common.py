@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from adtrail.functions.documents import READER_VERSION
-from adtrail.plans.bronze import bronze_events, file_verdicts, raw_from_landing
+from adtrail.plans.bronze import accepted_events, judged_events, rejected_files
 from adtrail.plans.silver import (campaign_windows, mount_rows, product_clicks, product_impressions,
                                   tag_loads, typed_campaigns, typed_products)
 from adtrail.session import new_run_dir, warehouse_dir
@@ -15,7 +15,7 @@ from adtrail.sources.sinks import materialize_once, materialize_table
 from adtrail.sources.tables import LANDING_EVENTS, PRODUCT_CATALOG, Inputs, tables_version
 
 #: Raise it when the stored layers are computed or written in another way, so that older copies are not read.
-LAYER_VERSION = 2
+LAYER_VERSION = 3
 
 
 class Run:
@@ -71,15 +71,16 @@ class Run:
             return materialize_once(self.spark, build, path)
         return self._get(name, stored)
 
-    def file_verdicts(self) -> DataFrame:
-        """Which landing files hold unreadable documents, one row per file."""
-        return self._stored_once("file_verdicts", lambda: file_verdicts(self.inputs.landing_events), LANDING_EVENTS)
-
     def bronze(self) -> DataFrame:
-        """The bronze event table; documents are read only when it is built."""
-        return self._stored_once(
-            "events", lambda: bronze_events(raw_from_landing(self.inputs.landing_events, self.file_verdicts())),
-            LANDING_EVENTS)
+        """The bronze event table; documents are read only when it is first stored, once each.
+
+        The stored rows include those of rejected files, whose names are stored beside them.
+        """
+        def accepted() -> DataFrame:
+            judged = self._stored_once("events", lambda: judged_events(self.inputs.landing_events), LANDING_EVENTS)
+            rejected = self._stored_once("rejected_files", lambda: rejected_files(judged), LANDING_EVENTS)
+            return accepted_events(judged, rejected)
+        return self._get("bronze", accepted)
 
     def tag_loads(self) -> DataFrame:
         return self._get("tag_loads", lambda: tag_loads(self.bronze()))

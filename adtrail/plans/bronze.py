@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from adtrail.functions.documents import json_fields, normalize_documents
 from adtrail.functions.scalar import clean_text
 from adtrail.operators.joins import lookup_key, probe_key, unseen_rows
-from adtrail.schemas import CONTEXT_SCHEMA, ENVELOPE_KEYS
+from adtrail.schemas import BRONZE_COLUMNS, CONTEXT_SCHEMA, ENVELOPE_KEYS
 
 
 def normalize_payloads(landing: DataFrame) -> DataFrame:
@@ -50,19 +50,43 @@ def drop_rejected_files(landing: DataFrame, file_col: str = "landing_file",
 def raw_from_landing(landing: DataFrame, verdicts: DataFrame | None = None) -> DataFrame:
     """Rows of accepted landing files in the raw event table's shape:
     documents as JSON text and the file's base name as ``source_file_name``."""
-    accepted = drop_rejected_files(landing, verdicts=verdicts)
-    keep = [c for c in accepted.columns
-            if c not in ("landing_file", "event_context", "event_data", "context_json", "data_json", "parsed")]
-    return accepted.select(
+    return _raw_shape(drop_rejected_files(landing, verdicts=verdicts)).drop("parsed")
+
+
+def _raw_shape(read: DataFrame) -> DataFrame:
+    keep = [c for c in read.columns
+            if c not in ("landing_file", "event_context", "event_data", "context_json", "data_json")]
+    return read.select(
         *keep,
         F.col("context_json").alias("event_context"),
         F.col("data_json").alias("event_data"),
         F.col("landing_file").alias("source_file_name"))
 
 
-def bronze_events(raw: DataFrame) -> DataFrame:
+def judged_events(landing: DataFrame) -> DataFrame:
+    """Bronze events of all landing files, with a ``parsed`` flag that tells
+    whether a row's documents can be read.
+
+    Stored, this is all it takes to find the rejected files and the events of
+    the others (``accepted_events``), so each document is read only once.
+    """
+    return bronze_events(_raw_shape(normalize_payloads(landing)), "parsed")
+
+
+def rejected_files(judged: DataFrame) -> DataFrame:
+    """Names of the files with a row that cannot be read."""
+    return judged.where(~F.col("parsed")).select("source_file_name").distinct()
+
+
+def accepted_events(judged: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The bronze event table: the events of all files that are not rejected."""
+    return judged.join(rejected, "source_file_name", "left_anti").select(*BRONZE_COLUMNS)
+
+
+def bronze_events(raw: DataFrame, *others: str) -> DataFrame:
     """The bronze event table: envelope keys trimmed out of the context,
-    payload and context kept as JSON text.  No deduplication."""
+    payload and context kept as JSON text, and ``others`` as they are.  No
+    deduplication."""
     ctx = raw.withColumn("__ctx", json_fields(F.col("event_context"), CONTEXT_SCHEMA))
     return ctx.select(
         F.col("event_created_at").cast("timestamp_ntz").alias("event_created_at"),
@@ -71,6 +95,7 @@ def bronze_events(raw: DataFrame) -> DataFrame:
         F.col("event_data").alias("event_data_json"),
         F.col("event_context").alias("context"),
         F.col("source_file_name"),
+        *others,
     )
 
 

@@ -28,6 +28,7 @@ from adtrail.functions.documents import normalize_documents
 from adtrail.schemas import LEDGER_SCHEMA, RAW_EVENT_COLUMNS, REJECTS_SCHEMA
 from adtrail.sources.landing import (conform_raw_schema, discover_new_files, ntz_literal, read_landing_rows,
                                      scan_landing_files)
+from adtrail.sources.sinks import materialize_table, scratch_dir
 
 
 @dataclass(frozen=True)
@@ -76,10 +77,14 @@ def normalized_rows(spark: SparkSession, paths: list[str], ingested_at: dt.datet
     return rows.withColumn("parsed", F.col("parsed") & F.col("time_read")).drop("time_read")
 
 
-def judge_files(spark: SparkSession, forms: list[list[str]], ingested_at: dt.datetime
+def judge_files(spark: SparkSession, forms: list[list[str]], ingested_at: dt.datetime, scratch: str
                 ) -> tuple[DataFrame, dict[str, tuple[int, int]]]:
-    """Normalised rows of the files, given by form, and their per-file verdicts."""
-    rows = reduce(DataFrame.unionByName, (normalized_rows(spark, paths, ingested_at) for paths in forms))
+    """Normalised rows of the files, given by form, and their per-file verdicts.
+
+    The rows are kept in the folder ``scratch``: a file's verdict needs all of
+    them, and reading documents costs far more than copying what was read.
+    """
+    rows = materialize_table(reduce(DataFrame.unionByName, (normalized_rows(spark, paths, ingested_at) for paths in forms)), scratch)
     verdicts = {r["file_name"]: (r["rows"], r["bad_rows"])
                 for r in file_verdicts(rows.select(F.col("source_file_name").alias("file_name"), "parsed"))
                 .collect()}
@@ -150,19 +155,20 @@ def load_files(spark: SparkSession, files: DataFrame, tables: LoaderTables,
     paths = [r["path"] for r in listed]
     verdicts: dict[str, tuple[int, int]] = {}
     refused: dict[str, str] = {}
-    rows = None
-    if paths:
-        try:
-            rows, verdicts = judge_files(spark, [paths], ingested_at)
-        except Exception:  # a damaged file, an unknown column or files of several forms fail the common scan
-            forms, refused = files_by_form(inspect_files(spark, paths))
-            if forms:
-                rows, verdicts = judge_files(spark, forms, ingested_at)
-    rejected = {n for n, (_, bad) in verdicts.items() if bad > 0} | set(refused)
-    accepted = [r["file_name"] for r in listed if r["file_name"] not in rejected]
-    if rows is not None and accepted:
-        names = spark.createDataFrame([(n,) for n in rejected], "source_file_name string")
-        write_raw(rows.join(names, "source_file_name", "left_anti") if rejected else rows, tables)
+    with scratch_dir(spark, "load") as scratch:
+        rows = None
+        if paths:
+            try:
+                rows, verdicts = judge_files(spark, [paths], ingested_at, scratch)
+            except Exception:  # a damaged file, an unknown column or files of several forms fail the common scan
+                forms, refused = files_by_form(inspect_files(spark, paths))
+                if forms:
+                    rows, verdicts = judge_files(spark, forms, ingested_at, scratch)
+        rejected = {n for n, (_, bad) in verdicts.items() if bad > 0} | set(refused)
+        accepted = [r["file_name"] for r in listed if r["file_name"] not in rejected]
+        if rows is not None and accepted:
+            names = spark.createDataFrame([(n,) for n in rejected], "source_file_name string")
+            write_raw(rows.join(names, "source_file_name", "left_anti") if rejected else rows, tables)
     if stop_before_ledger:
         raise LoadInterrupted(accepted)
     files_df = spark.createDataFrame([(r["file_name"], r["modified_at"]) for r in listed],

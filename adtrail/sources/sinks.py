@@ -8,12 +8,14 @@ or driver failure) rewrites its own partition instead of adding duplicates.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.operators.joins import unseen_rows
+from adtrail.session import new_run_dir
 
 LOAD_COLUMN = "_load"
 
@@ -50,6 +52,17 @@ def materialize_once(spark: SparkSession, build: Callable[[], DataFrame], path:
     return spark.read.parquet(path)
 
 
+@contextmanager
+def scratch_dir(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder in the shared storage for rows that are needed only for a while; it is deleted afterwards."""
+    path = new_run_dir(spark, purpose)
+    try:
+        yield path
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
     """Name a relation without storing it."""
     df.createOrReplaceTempView(name)
