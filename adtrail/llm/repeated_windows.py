@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Windows that a task gathers before it sends them off.
 GATHERED_WINDOWS = 2_000_000
+#: Bytes of text whose windows one task compares.
+SLICE_BYTES = 64 << 20
 PACKED = "slice int, docs binary, counts binary, places binary, hashes binary"
 
 
@@ -84,7 +86,9 @@ def unpack(row) -> tuple[np.ndarray, np.ndarray]:
 
 def removal_intervals(docs: DataFrame, window_words: int, id_col: str, text_col: str) -> DataFrame:
     """The words to remove from each document that has any: ``(id, starts, ends)``, with disjoint intervals."""
-    slices = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    # A slice is compared in the memory of one task, so larger inputs have more of them.
+    slices = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // SLICE_BYTES))
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, count = [], 0

@@ -133,6 +133,15 @@ def test_repeated_passages(docs, monkeypatch, gathered):
         assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept_text"]) for r in found.collect()} == plain_removal(made_up_texts(), size)
 
 
+def test_larger_texts_are_compared_in_more_slices(docs, monkeypatch):
+    kept = lambda: sorted(map(tuple, remove_repeated_windows(docs, 5).select("doc_id", "kept_text").collect()))
+    whole = kept()
+    monkeypatch.setattr(repeated_windows, "SLICE_BYTES", 1000)
+    intervals = repeated_windows.removal_intervals(docs, 5, "doc_id", "text")
+    assert intervals.rdd.getNumPartitions() == -(-sum(len((t or "").encode()) for _, t in made_up_texts()) // 1000)
+    assert kept() == whole
+
+
 def test_passages_of_repeated_rows_and_rows_without_id(spark):
     text = " ".join(f"w{i}" for i in range(30))
     rows = [(1, text), (1, text), (None, text), (2, text)]
