@@ -53,9 +53,13 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every document once, and those of small sources up to twice, to even out the sources."""
-    picks = mix_sources(_keyed(docs), id_col=KEY).select(KEY)
-    return _keyed(docs).join(picks, KEY).select(*docs.columns)
+    """Every document once, and those of small sources up to twice, to even out the sources.
+
+    The rows come in the mixed reading order: whole passes one after the other,
+    in each of which the blocks of all sources take turns.
+    """
+    picks = mix_sources(_keyed(docs), id_col=KEY).select(KEY, F.struct("pass", "turn", F.xxhash64(KEY, "pass")).alias("_place"))
+    return _keyed(docs).join(picks, KEY).sort("_place").select(*docs.columns)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -108,6 +108,18 @@ def test_pipeline_judges_rows_that_share_an_id_or_have_none(spark, tmp_path):
     assert {t for i, t in found if i is None} == {texts[2][:200], texts[3][:200]}
 
 
+def test_mixed_documents_are_stored_in_reading_order(spark, tmp_path):
+    rows = [(i, "one two three four", "en", "small" if i % 6 == 0 else "large") for i in range(600)]
+    # The last column has the name of one that the stage works with.
+    spark.createDataFrame([(*r, 7) for r in rows], "doc_id long, text string, lang string, source string, pass int").write.parquet(f"{tmp_path}/0")
+    corpus_pipeline.source_mix(spark, spark.read.parquet(f"{tmp_path}/0"), str(tmp_path)).coalesce(1).write.parquet(f"{tmp_path}/1")
+    found = spark.read.parquet(f"{tmp_path}/1").collect()
+    assert {r["doc_id"] for r in found[:600]} == set(range(600)) and len(found) > 650  # one whole pass, then the repeats
+    small = [i for i, r in enumerate(found[:600]) if r["source"] == "small"]
+    assert all(later - earlier < 60 for earlier, later in zip(small, small[1:]))  # no stretch without the small source
+    assert [r["doc_id"] for r in found[:600]] != sorted(r["doc_id"] for r in found[:600])
+
+
 @needs_tokenizer
 def test_pipeline(spark, tmp_path):
     random_ = random.Random(8)
