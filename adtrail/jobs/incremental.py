@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from adtrail.jobs.common import Run
 from adtrail.plans.bronze import first_deliveries
 from adtrail.plans.silver import mount_rows
-from adtrail.sources.sinks import append_load, load_incremental
+from adtrail.sources.sinks import append_load, load_incremental, read_loads, store_loads
 
 
 def _split_by_ledger(run: Run, df: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -54,20 +54,21 @@ def incremental_load_by_batches(spark: SparkSession, tables_dir: str) -> DataFra
 
     Step i appends the rows of file i whose id is NULL or held by no earlier
     file.  Which rows those are is decided for all files in one set-based pass
-    (the first file per id, an aggregate keyed by id), stored partitioned by
-    file; each step then appends one partition, so a step costs the size of
-    its file rather than a scan of everything loaded so far.
+    (the first file per id, an aggregate keyed by id), which also stores them by
+    step; each step then moves its folder into the table, so it costs the same
+    however many files there are.
     """
     run = Run(spark, tables_dir)
     bronze = run.bronze()
-    admitted = run.publish("admitted_by_file", first_deliveries(bronze, ["source_file_name"]),
-                           partition_by=["source_file_name"])
     # One name for each accepted file with rows; a file that brings no new id is still a step.
     files = [r[0] for r in bronze.select("source_file_name").distinct().collect()]
     files.sort(key=lambda name: name.encode("utf-8"))
-    path = run.path("events")
-    for step, name in enumerate(files):
-        append_load(admitted.where(F.col("source_file_name") == name), path, f"{step:08d}")
+    admitted = first_deliveries(bronze, ["source_file_name"])
     if not files:
         return admitted
-    return spark.read.parquet(path).select(*bronze.columns)
+    steps = spark.createDataFrame(list(zip(files, range(len(files)))), "source_file_name string, step int")
+    path, stored = run.path("events"), run.path("admitted_by_step")
+    store_loads(admitted.join(steps, "source_file_name").select(*bronze.columns, "step"), stored, "step")
+    for step in range(len(files)):
+        append_load(f"{stored}/step={step}", path, f"{step:08d}")
+    return read_loads(spark, path, bronze.columns)

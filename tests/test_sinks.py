@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from adtrail.sources.sinks import load_incremental, read_loads
+import pytest
+
+from adtrail.sources.sinks import append_load, load_incremental, read_loads, store_loads
 
 
 def test_incremental_load_and_replay(spark, tmp_path):
@@ -33,3 +35,16 @@ def test_full_refresh_replaces_the_table(spark, tmp_path):
     fresh = spark.createDataFrame([("z", 9)], "event_id string, v int")
     load_incremental(spark, fresh, path, "full", full_refresh=True)
     assert [tuple(r) for r in read_loads(spark, path, ["event_id", "v"]).collect()] == [("z", 9)]
+
+
+def test_loads_stored_together_are_appended_one_by_one(spark, tmp_path):
+    stored, path = str(tmp_path / "stored"), str(tmp_path / "events")
+    rows = spark.range(40).selectExpr("id", "cast(id % 5 as int) as step").repartition(8)
+    store_loads(rows, stored, "step")
+    assert len(list((tmp_path / "stored").glob("step=*/*.parquet"))) == 5
+    for step in range(6):  # the last one has no rows
+        append_load(f"{stored}/step={step}", path, f"{step:04d}")
+        assert read_loads(spark, path, ["id"]).count() == min(8 * (step + 1), 40)
+    store_loads(rows, str(tmp_path / "again"), "step")
+    with pytest.raises(FileExistsError):
+        append_load(str(tmp_path / "again" / "step=0"), path, "0000")
