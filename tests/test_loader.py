@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from adtrail.sources.loader import LoaderTables, LoadInterrupted, ingest_landing
+from adtrail.sources.loader import LoaderTables, LoadInterrupted, ingest_landing, raw_folder
 from adtrail.streaming.aggregates import run_stream_aggregate
 from adtrail.streaming.landing import run_landing_stream
 from adtrail.streaming.upserts import incremental_events_step
@@ -117,3 +117,20 @@ def test_files_left_by_a_stop_before_archiving_are_archived_later(spark, tmp_pat
     assert again.accepted_names == []
     assert [p.name for p in archive.iterdir() if p.suffix == ".parquet"] == ["left.parquet"]
     assert [p.name for p in landing.iterdir() if p.suffix == ".parquet"] == ["resent.parquet"]
+
+
+def test_a_load_reads_and_adds_only_what_is_its_own(spark, tmp_path):
+    # Made-up landing files, two of them with names that folders hold in another spelling.
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    tables = LoaderTables(raw=str(tmp_path / "raw"), ledger=str(tmp_path / "ledger"), rejects=str(tmp_path / "rejects"))
+    write(landing / "first.parquet", [('{"eid": "e0"}', "{}")])
+    ingest_landing(spark, str(landing), tables)
+    names = ["a b+c=1%.parquet", "it's #2.parquet"]
+    for name in names:
+        write(landing / name, [('{"eid": "e1"}', "{}")])
+    result = ingest_landing(spark, str(landing), tables)
+    assert sorted(r["source_file_name"] for r in result.raw_rows.collect()) == names
+    assert all((tmp_path / "raw" / raw_folder(name)).is_dir() for name in names)
+    assert len(result.raw_rows.inputFiles()) == 2
+    assert len(list((tmp_path / "ledger").glob("*.parquet"))) == 2
