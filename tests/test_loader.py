@@ -134,3 +134,17 @@ def test_a_load_reads_and_adds_only_what_is_its_own(spark, tmp_path):
     assert all((tmp_path / "raw" / raw_folder(name)).is_dir() for name in names)
     assert len(result.raw_rows.inputFiles()) == 2
     assert len(list((tmp_path / "ledger").glob("*.parquet"))) == 2
+
+
+def test_running_aggregate_reads_only_newly_loaded_files(spark, tmp_path):
+    # Made-up landing files; the stored rows of the first are deliberately spoiled once they are counted.
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    tables = LoaderTables(raw=str(tmp_path / "raw"), ledger=str(tmp_path / "ledger"), rejects=str(tmp_path / "rejects"))
+    for number, name in enumerate(("one.parquet", "two.parquet"), 1):
+        write(landing / name, [('{"eid": "e1", "domain": "a"}', "{}")])
+        ingest_landing(spark, str(landing), tables)
+        counts = run_stream_aggregate(spark, "tag_loads_per_domain", tables.raw, tables.ledger, str(tmp_path / "counts"), str(tmp_path / "counted"))
+        assert [tuple(r) for r in counts.collect()] == [("a", number)]
+        for stored in (tmp_path / "raw" / raw_folder(name)).iterdir():
+            stored.write_bytes(b"spoiled")
