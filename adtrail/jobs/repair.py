@@ -14,10 +14,11 @@ from adtrail.functions.documents import json_fields
 from adtrail.functions.scalar import clean_text
 from adtrail.jobs.standing import EVENTS, StandingRun
 from adtrail.jobs.warehouse import RELATIONS
-from adtrail.plans.bronze import bronze_events, file_verdicts, raw_from_landing
+from adtrail.plans.bronze import bronze_events, file_verdicts, judged_raw, raw_from_landing, rejected_files
 from adtrail.plans.monitoring import changed_files, content_hashes
 from adtrail.schemas import CONTEXT_SCHEMA
 from adtrail.session import new_run_dir
+from adtrail.sources.sinks import materialize_table, scratch_dir
 from adtrail.sources.snapshots import Snapshots
 from adtrail.sources.tables import Inputs
 
@@ -80,7 +81,9 @@ def erase_devices(spark: SparkSession, tables_dir: str, place: str | None = None
     """
     place = place or new_run_dir(spark, "erasure")
     store = Snapshots(spark, place)
-    store_raw_events(store, raw_from_landing(Inputs(spark, tables_dir).landing_events))
+    with scratch_dir(spark, "erasure-input") as scratch:
+        read = materialize_table(judged_raw(Inputs(spark, tables_dir).landing_events), scratch)
+        store_raw_events(store, read.join(rejected_files(read), "source_file_name", "left_anti").drop("parsed"))
     before = rebuild_relations(spark, tables_dir, store)
     requests = store.replace("requests", store.read(RAW).where("device_id rlike '[05a]$'").select("device_id").distinct())
     store.publish()

@@ -73,7 +73,8 @@ class Snapshots:
         rewrite for some of them touches only their folder.
         """
         folder = f"{table}/parts-{self.number + 1:010d}"
-        rows.withColumn(PART, part).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(PART).parquet(f"{self.place}/{folder}")
+        # Rows of a part are brought together first, or each task would write a file for every part.
+        rows.withColumn(PART, part).hint("rebalance", PART).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(PART).parquet(f"{self.place}/{folder}")
         written = [f"{folder}/{name}" for name in list_names(self.spark, f"{self.place}/{folder}") if name.startswith(PART)]
         if not written:  # no rows: the table keeps its columns
             written = [f"{folder}/none"]

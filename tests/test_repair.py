@@ -41,3 +41,10 @@ def test_erased_devices_are_in_no_file(spark, tmp_path, data_dir, monkeypatch, s
         files = spark.read.option("recursiveFileLookup", "true").parquet(f"{place}/{name}")
         assert files.where(F.col("device_id").rlike("[05a]$")).count() == 0, name
         assert files.count() == expected.count(), name
+
+
+def test_a_part_of_the_raw_table_is_one_file(spark, tmp_path):
+    store = Snapshots(spark, str(tmp_path / "store"))
+    rows = spark.range(0, 1000, 1, 8).select(F.col("id").cast("string").alias("device_id"), F.lit("f").alias("source_file_name"))
+    store.rewrite("raw", rows, F.col("device_id").cast("int") % 4)
+    assert len(list((tmp_path / "store").rglob("*.parquet"))) == 4 and store.read("raw").count() == 1000
