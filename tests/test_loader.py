@@ -148,3 +148,17 @@ def test_running_aggregate_reads_only_newly_loaded_files(spark, tmp_path):
         assert [tuple(r) for r in counts.collect()] == [("a", number)]
         for stored in (tmp_path / "raw" / raw_folder(name)).iterdir():
             stored.write_bytes(b"spoiled")
+
+
+def test_running_counts_keep_totals_and_no_copy_of_the_rows(spark, tmp_path):
+    # Made-up landing files.
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    tables = LoaderTables(raw=str(tmp_path / "raw"), ledger=str(tmp_path / "ledger"), rejects=str(tmp_path / "rejects"))
+    for name in ("one.parquet", "two.parquet", "three.parquet"):
+        write(landing / name, [('{"eid": "e1", "domain": "a"}', "{}"), ('{"eid": "e2"}', None)])
+        ingest_landing(spark, str(landing), tables)
+    for name, expected in (("payload_profile", {("TagLoaded", 6)}),):
+        counts = run_stream_aggregate(spark, name, tables.raw, tables.ledger, str(tmp_path / name), str(tmp_path / f"{name}-progress"), 1)
+        assert {tuple(r)[:2] for r in counts.collect()} == expected
+        assert not [p for p in (tmp_path / f"{name}-progress").rglob("*.parquet") if "event_context" in pq.read_schema(p).names]
