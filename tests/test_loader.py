@@ -158,7 +158,7 @@ def test_running_counts_keep_totals_and_no_copy_of_the_rows(spark, tmp_path):
     for name in ("one.parquet", "two.parquet", "three.parquet"):
         write(landing / name, [('{"eid": "e1", "domain": "a"}', "{}"), ('{"eid": "e2"}', None)])
         ingest_landing(spark, str(landing), tables)
-    for name, expected in (("payload_profile", {("TagLoaded", 6)}),):
+    for name, expected in (("tag_loads_per_domain", {("a", 3), (None, 3)}), ("payload_profile", {("TagLoaded", 6)})):
         counts = run_stream_aggregate(spark, name, tables.raw, tables.ledger, str(tmp_path / name), str(tmp_path / f"{name}-progress"), 1)
         assert {tuple(r)[:2] for r in counts.collect()} == expected
         assert not [p for p in (tmp_path / f"{name}-progress").rglob("*.parquet") if "event_context" in pq.read_schema(p).names]
