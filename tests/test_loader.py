@@ -10,10 +10,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from adtrail.sources import loader
 from adtrail.sources.loader import LoaderTables, LoadInterrupted, ingest_landing, raw_folder
 from adtrail.streaming.aggregates import run_stream_aggregate
 from adtrail.streaming.landing import run_landing_stream
-from adtrail.streaming.upserts import incremental_events_step
+from adtrail.streaming.upserts import (current_impressions, impression_upsert_step, incremental_events_step,
+                                       users_advertised_step)
 
 SCHEMA = pa.schema([("event_created_at", pa.timestamp("us")), ("event_name", pa.string()),
                     ("event_context", pa.string()), ("event_data", pa.string())])
@@ -162,3 +164,18 @@ def test_running_counts_keep_totals_and_no_copy_of_the_rows(spark, tmp_path):
         counts = run_stream_aggregate(spark, name, tables.raw, tables.ledger, str(tmp_path / name), str(tmp_path / f"{name}-progress"), 1)
         assert {tuple(r)[:2] for r in counts.collect()} == expected
         assert not [p for p in (tmp_path / f"{name}-progress").rglob("*.parquet") if "event_context" in pq.read_schema(p).names]
+
+
+def test_distinct_counts_keep_each_id_once_and_no_copy_of_the_rows(spark, tmp_path):
+    # Made-up landing files that repeat an id, within a file and across files.
+    landing, progress = tmp_path / "landing", tmp_path / "progress"
+    landing.mkdir()
+    tables = LoaderTables(raw=str(tmp_path / "raw"), ledger=str(tmp_path / "ledger"), rejects=str(tmp_path / "rejects"))
+    for name in ("one", "two", "three"):
+        write(landing / f"{name}.parquet", [('{"eid": "e1", "domain": "a"}', "{}")] * 2 + [(f'{{"eid": "{name}"}}', "{}"), ('{"domain": "b"}', "{}")])
+        ingest_landing(spark, str(landing), tables)
+    rates = run_stream_aggregate(spark, "mount_rate", tables.raw, tables.ledger, str(tmp_path / "rates"), str(progress), 1)
+    assert {tuple(r)[:2] for r in rates.collect()} == {("a", 1), (None, 3), ("b", 0)}
+    stored = [pq.read_schema(p).names for p in progress.rglob("*.parquet")]
+    assert stored and not any("event_context" in names for names in stored)
+    assert not list(progress.rglob("state"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from adtrail.sources.sinks import append_load, load_incremental, read_loads, store_loads
+from adtrail.sources.sinks import StoredLoads, append_load, load_incremental, read_loads, store_loads
 
 
 def test_incremental_load_and_replay(spark, tmp_path):
@@ -48,3 +48,16 @@ def test_loads_stored_together_are_appended_one_by_one(spark, tmp_path):
     store_loads(rows, str(tmp_path / "again"), "step")
     with pytest.raises(FileExistsError):
         append_load(str(tmp_path / "again" / "step=0"), path, "0000")
+
+
+def test_stored_loads_are_found_without_their_folders_being_listed_again(spark, tmp_path):
+    path = str(tmp_path / "t")
+    loads = StoredLoads(spark, path, "id int")
+    loads.LATEST = 2
+    assert loads.before("l0") is None
+    for n in range(7):
+        append_load(spark.createDataFrame([(n, "x")], "id int, v string"), path, f"l{n}")
+        assert [r["id"] for r in loads.added(f"l{n}").collect()] == [n]
+        assert sorted(r["id"] for r in loads.before(f"l{n}").collect()) == list(range(n)) if n else loads.before("l0") is None
+        assert sorted(r["id"] for r in loads.before(f"l{n + 1}").collect()) == list(range(n + 1))
+    assert sorted(r["id"] for r in StoredLoads(spark, path, "id int").before("l3").collect()) == [0, 1, 2, 4, 5, 6]
