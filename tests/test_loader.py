@@ -179,3 +179,39 @@ def test_distinct_counts_keep_each_id_once_and_no_copy_of_the_rows(spark, tmp_pa
     stored = [pq.read_schema(p).names for p in progress.rglob("*.parquet")]
     assert stored and not any("event_context" in names for names in stored)
     assert not list(progress.rglob("state"))
+
+
+def test_stream_reads_each_part_of_the_ledger_once(spark, tmp_path):
+    # Made-up landing files; parts of the ledger are deliberately spoiled once they have been read.
+    landing, ledger = tmp_path / "landing", tmp_path / "ledger"
+    landing.mkdir()
+    for name in ("one", "two", "three"):
+        write(landing / f"{name}.parquet", [(f'{{"eid": "{name}"}}', "{}")])
+    tables = LoaderTables(raw=str(tmp_path / "raw"), ledger=str(ledger), rejects=str(tmp_path / "rejects"))
+    ingest_landing(spark, str(landing), tables)
+    for name in ("four", "five", "six"):
+        write(landing / f"{name}.parquet", [(f'{{"eid": "{name}"}}', "{}")])
+    loaded = []
+
+    def spoil(result, load_id):
+        loaded.extend(result.accepted_names)
+        for part in ledger.glob("*.parquet"):
+            part.write_bytes(b"spoiled")
+    run_landing_stream(spark, str(landing), tables, str(tmp_path / "checkpoint"), steps=[spoil], max_files_per_trigger=1)
+    assert sorted(loaded) == ["five.parquet", "four.parquet", "six.parquet"]
+
+
+def test_rows_are_written_once(spark, tmp_path, monkeypatch):
+    # Made-up landing files, one of them with a document cut short.
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    write(landing / "good.parquet", [('{"eid": "e1"}', "{}")] * 3)
+    write(landing / "cut.parquet", [('{"eid": "e2"}', "{}"), ('{"eid": "e3', "{}")])
+    tables = LoaderTables(raw=str(tmp_path / "raw"), ledger=str(tmp_path / "ledger"), rejects=str(tmp_path / "rejects"))
+    with monkeypatch.context() as patched:
+        patched.setattr(loader, "write_raw", None)
+        with pytest.raises(LoadInterrupted):
+            ingest_landing(spark, str(landing), tables, stop_before_ledger=True)
+    again = ingest_landing(spark, str(landing), tables)
+    assert again.accepted_names == ["good.parquet"] and spark.read.parquet(tables.raw).count() == 3
+    assert {p.name for p in tmp_path.iterdir()} == {"landing", "raw", "ledger", "rejects"}
