@@ -215,3 +215,24 @@ def test_rows_are_written_once(spark, tmp_path, monkeypatch):
     again = ingest_landing(spark, str(landing), tables)
     assert again.accepted_names == ["good.parquet"] and spark.read.parquet(tables.raw).count() == 3
     assert {p.name for p in tmp_path.iterdir()} == {"landing", "raw", "ledger", "rejects"}
+
+
+def test_devices_are_counted_by_what_each_upsert_changes(spark, tmp_path):
+    # Made-up impressions: the second file shows the product of the first again, later and on another device.
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    tables = LoaderTables(raw=str(tmp_path / "raw"), ledger=str(tmp_path / "ledger"), rejects=str(tmp_path / "rejects"))
+    catalog = spark.createDataFrame([("p1", "b1")], "id string, brand_id string")
+    table, count = str(tmp_path / "impressions"), str(tmp_path / "count")
+    steps = [impression_upsert_step(spark, table, catalog), users_advertised_step(spark, table, count)]
+    counts = []
+    for number, (name, device, day) in enumerate([("TagLoaded", "d0", 1), ("ProductImpressions", "d1", 1), ("ProductImpressions", "d2", 2),
+                                                  ("ProductImpressions", "d3", 2)]):
+        pq.write_table(pa.table({"event_created_at": [dt.datetime(2024, 3, day)], "event_name": [name],
+                                 "event_context": [json.dumps({"eid": "e1", "did": device})],
+                                 "event_data": ['{"products": [{"product_id": "p1", "brand_id": "b1"}]}']}, schema=SCHEMA),
+                       landing / f"{number}.parquet")
+        run_landing_stream(spark, str(landing), tables, str(tmp_path / "checkpoint"), steps=steps)
+        counts.append(spark.read.parquet(count).first()[0])
+    assert counts == [0, 1, 1, 1]
+    assert [(r["device_id"], r["is_product_brand_in_dim"]) for r in current_impressions(spark, table).collect()] == [("d2", 1)]
