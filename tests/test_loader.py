@@ -217,6 +217,25 @@ def test_rows_are_written_once(spark, tmp_path, monkeypatch):
     assert {p.name for p in tmp_path.iterdir()} == {"landing", "raw", "ledger", "rejects"}
 
 
+def test_many_files_are_listed_in_few_tasks(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for number in range(80):  # made-up events, one to a file
+        pq.write_table(pa.table({"event_name": ["TagLoaded"], "event_context": ["{}"]}), landing / f"events_{number}.parquet")
+    (landing / "events_damaged.parquet").write_bytes(b"made-up damage")
+    tables = LoaderTables(*(str(tmp_path / name) for name in ("raw", "ledger", "rejects", "archive")))
+    context = spark.sparkContext
+    context.setJobGroup("load of many files", "")
+    try:
+        assert ingest_landing(spark, str(landing), tables).raw_rows.count() == 80
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup("load of many files")]
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert 0 < max(stage.numTasks for stage in stages if stage) < 40
+
+
 def test_devices_are_counted_by_what_each_upsert_changes(spark, tmp_path):
     # Made-up impressions: the second file shows the product of the first again, later and on another device.
     landing = tmp_path / "landing"
